@@ -75,14 +75,17 @@ def implementation_cases(cases: DataFrame, merchant_ids: DataFrame, agent_days:
     """One implementation case per non-dealer account: completed first, then oldest, then by id."""
     candidates = (cases.where(F.col("case_type") == cfg.implementation_case_type)
                   .join(non_dealer_accounts(merchant_ids, agent_days), "account_id", "left_semi"))
-    payload = [c for c in CASE_COLUMNS if c not in ("account_id", "planned_units")]
+    return pick_winning_cases(candidates.withColumn("planned_units", planned_units_expr()))
+
+
+def pick_winning_cases(candidates: DataFrame) -> DataFrame:
+    """Per account the case that is completed first, then earliest created, then smallest id."""
+    payload = [c for c in CASE_COLUMNS if c != "account_id"]
     priority = F.when(F.col("status") == COMPLETE_STATUS, F.lit(1)).otherwise(F.lit(2))
     ranked = F.struct(priority.alias("_priority"), F.col("created_at").alias("_created"),
                       F.col("case_id").alias("_case"), *[F.col(c) for c in payload])
     return (candidates.groupBy("account_id").agg(F.min(ranked).alias("_win"))
-            .select("account_id", *[F.col("_win")[c].alias(c) for c in payload])
-            .withColumn("planned_units", planned_units_expr())
-            .select(*CASE_COLUMNS))
+            .select("account_id", *[F.col("_win")[c].alias(c) for c in payload]))
 
 
 def monthly_case_activity(spine: DataFrame, cases: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from unitecon.config import DEFAULT, Config
-from unitecon.operators import calendar, implementation, ledger, merchants
+from unitecon.operators import acquisition, activity, calendar, compensation, revenue, implementation, ledger, merchants, workforce
 from unitecon.sources import Sources
 
 
@@ -88,3 +88,79 @@ class Run:
     @functools.cached_property
     def implementation_cost(self) -> DataFrame:
         return implementation.merchant_implementation_cost(self.work_units, self.unit_rates)
+
+    # workforce and activity ----------------------------------------------
+    @functools.cached_property
+    def employee_functions(self) -> DataFrame:
+        return workforce.employee_functions(self.src.worker_snapshots, self.src.pnl_account_departments,
+                                            self.cfg)
+
+    @functools.cached_property
+    def latest_census(self) -> DataFrame:
+        return workforce.employee_latest_snapshot(self.employee_functions)
+
+    @functools.cached_property
+    def function_headcount(self) -> DataFrame:
+        return workforce.function_headcount(self.spine, self.latest_census)
+
+    @functools.cached_property
+    def activations(self) -> DataFrame:
+        return activity.monthly_activations(self.spine, self.dimension)
+
+    @functools.cached_property
+    def productive_headcount(self) -> DataFrame:
+        return activity.monthly_productive_headcount(self.spine, self.dimension)
+
+    # compensation ---------------------------------------------------------
+    @functools.cached_property
+    def residual_entries(self) -> DataFrame:
+        return compensation.residual_entries(self.src.residual_payments, self.src.merchant_ids,
+                                             self.src.agent_transactions, self.cfg)
+
+    @functools.cached_property
+    def classified_transactions(self) -> DataFrame:
+        return compensation.transaction_classification(self.src.agent_transactions, self.src.merchant_ids,
+                                                       self.cfg)
+
+    @functools.cached_property
+    def signed_transactions(self) -> DataFrame:
+        return compensation.transaction_signed_amounts(self.classified_transactions)
+
+    @functools.cached_property
+    def compensation_ledger(self) -> DataFrame:
+        return compensation.compensation_ledger(self.residual_entries, self.signed_transactions)
+
+    @functools.cached_property
+    def direct_compensation(self) -> DataFrame:
+        return compensation.merchant_direct_compensation(self.dimension, self.compensation_ledger, self.cfg)
+
+    # acquisition cost and revenue -----------------------------------------
+    @functools.cached_property
+    def acquisition_cohort(self) -> DataFrame:
+        return acquisition.acquisition_cohort(self.dimension, self.cfg)
+
+    @functools.cached_property
+    def segment_stats(self) -> DataFrame:
+        return acquisition.cohort_segment_stats(self.acquisition_cohort)
+
+    @functools.cached_property
+    def month_totals(self) -> DataFrame:
+        return acquisition.cohort_month_totals(self.segment_stats)
+
+    @functools.cached_property
+    def allocated(self) -> DataFrame:
+        return acquisition.allocated_cohort(self.acquisition_cohort, self.month_totals, self.acquisition_pools,
+                                            self.function_headcount, self.productive_headcount)
+
+    @functools.cached_property
+    def revenue_rows(self) -> DataFrame:
+        return revenue.merchant_revenue_rows(self.ledger_monthly, self.src.merchant_ids, self.lifecycle,
+                                             self.cfg)
+
+    @functools.cached_property
+    def revenue_phases(self) -> DataFrame:
+        return revenue.merchant_revenue_phases(self.revenue_rows)
+
+    @functools.cached_property
+    def software_run_rate(self) -> DataFrame:
+        return revenue.merchant_software_run_rate(self.revenue_rows, self.cfg)
