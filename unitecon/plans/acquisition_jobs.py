@@ -93,8 +93,12 @@ def merchant_hardware_cogs(spark: SparkSession, source_dir: str, cfg: Config | N
 
 
 def merchant_unit_economics(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
-    """One wide row per original merchant: implementation, acquisition, agent pay and revenue."""
-    run = Run(spark, source_dir, cfg)
+    """One wide row per original merchant: implementation, acquisition, agent pay and revenue.
+
+    The ledger summary, merchant dimension and winning cases each feed
+    several parts of this report, so they are checkpointed once and shared.
+    """
+    run = Run(spark, source_dir, cfg, shared=True)
     implementation = (run.implementation_cost.groupBy("original_merchant_id")
                       .agg(F.sum("standard_cost").alias("standard_cost"),
                            F.sum("allocated_total").alias("implementation_cost")))

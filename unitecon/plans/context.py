@@ -13,14 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unitecon.config import DEFAULT, Config
 from unitecon.operators import acquisition, activity, calendar, compensation, revenue, implementation, ledger, merchants, workforce
+from unitecon.session import shared_dir
 from unitecon.sources import Sources
 
 
 class Run:
-    def __init__(self, spark: SparkSession, source_dir: str, cfg: Config | None = None):
+    """Intermediate relations of one job.
+
+    With ``shared=True`` the relations that a wide report reads several
+    times (ledger summary, merchant dimension, winning cases) are
+    checkpointed once to the shared checkpoint folder: every consumer then
+    reads the materialised result instead of rescanning and re-joining the
+    large sources, and the lineage is cut so a lost executor recomputes
+    only from the checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, cfg: Config | None = None, shared: bool = False):
         self.spark = spark
         self.cfg = cfg or DEFAULT
         self.src = Sources(spark, source_dir)
+        self.shared = shared
+
+    def _reused(self, df: DataFrame) -> DataFrame:
+        if not self.shared:
+            return df
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     # calendar -------------------------------------------------------------
     @functools.cached_property
@@ -38,19 +56,19 @@ class Run:
 
     @functools.cached_property
     def ledger_monthly(self) -> DataFrame:
-        return ledger.ledger_monthly(self.ledger_lines)
+        return self._reused(ledger.ledger_monthly(self.ledger_lines))
 
     @functools.cached_property
     def implementation_pool(self) -> DataFrame:
-        return ledger.implementation_pool(self.ledger_lines, self.cfg)
+        return ledger.implementation_pool(self.ledger_monthly, self.cfg)
 
     @functools.cached_property
     def implementation_pool_untagged(self) -> DataFrame:
-        return ledger.implementation_pool_untagged(self.ledger_lines, self.cfg)
+        return ledger.implementation_pool_untagged(self.ledger_monthly, self.cfg)
 
     @functools.cached_property
     def acquisition_pools(self) -> DataFrame:
-        return ledger.acquisition_cost_pools(self.ledger_lines)
+        return ledger.acquisition_cost_pools(self.ledger_monthly)
 
     # merchants ------------------------------------------------------------
     @functools.cached_property
@@ -59,14 +77,20 @@ class Run:
 
     @functools.cached_property
     def dimension(self) -> DataFrame:
-        return merchants.merchant_dimension(self.src.orig_merchants, self.src.agent_days,
-                                            self.src.revenue_rollforward, self.cfg)
+        return self._reused(merchants.merchant_dimension(self.src.orig_merchants, self.src.agent_days,
+                                                         self.src.revenue_rollforward, self.cfg))
+
+    @functools.cached_property
+    def merchant_months(self) -> DataFrame:
+        """Lifecycle merchants' activation and first full month."""
+        source = self.dimension if self.shared else self.lifecycle
+        return source.select("original_merchant_id", "activation_month", "first_full_month")
 
     # implementation -------------------------------------------------------
     @functools.cached_property
     def cases(self) -> DataFrame:
-        return implementation.implementation_cases(self.src.impl_cases, self.src.merchant_ids,
-                                                   self.src.agent_days, self.cfg)
+        return self._reused(implementation.implementation_cases(self.src.impl_cases, self.src.merchant_ids,
+                                                                self.src.agent_days, self.cfg))
 
     @functools.cached_property
     def case_activity(self) -> DataFrame:
@@ -82,7 +106,7 @@ class Run:
 
     @functools.cached_property
     def work_units(self) -> DataFrame:
-        return implementation.merchant_work_units(self.cases, self.src.merchant_ids, self.lifecycle,
+        return implementation.merchant_work_units(self.cases, self.src.merchant_ids, self.merchant_months,
                                                   self.spine, self.cfg)
 
     @functools.cached_property
@@ -154,7 +178,7 @@ class Run:
 
     @functools.cached_property
     def revenue_rows(self) -> DataFrame:
-        return revenue.merchant_revenue_rows(self.ledger_monthly, self.src.merchant_ids, self.lifecycle,
+        return revenue.merchant_revenue_rows(self.ledger_monthly, self.src.merchant_ids, self.merchant_months,
                                              self.cfg)
 
     @functools.cached_property

@@ -55,7 +55,7 @@ def implementation_pool_untagged(spark: SparkSession, source_dir: str, cfg: Conf
 def merchant_tagged_implementation(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
     """Implementation spend booked against a merchant, per MID and month."""
     run = Run(spark, source_dir, cfg)
-    return ledger.merchant_tagged_implementation(run.ledger_lines, run.cfg)
+    return ledger.merchant_tagged_implementation(run.ledger_monthly, run.cfg)
 
 
 def acquisition_cost_pools(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def function_category_costs(spark: SparkSession, source_dir: str, cfg: Config |
                             month: dt.date | None = None) -> DataFrame:
     """One month's spend outside Non CAC by category, sub-function and CAC class."""
     run = Run(spark, source_dir, cfg)
-    return ledger.function_category_costs(run.ledger_lines, month or run.cfg.category_costs_month)
+    return ledger.function_category_costs(run.ledger_monthly, month or run.cfg.category_costs_month)
 
 
 def ledger_spend_review(spark: SparkSession, source_dir: str, cfg: Config | None = None,
