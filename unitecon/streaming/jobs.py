@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from unitecon.config import DEFAULT, Config
 from unitecon.operators import compensation, implementation, ledger
-from unitecon.sources import Sources
+from unitecon.sources import SOURCE_SCHEMAS, Sources
 from unitecon.streaming.batch_log import (
     append_batch,
     ensure_log,
@@ -38,7 +38,7 @@ def ledger_monthly_stream(spark: SparkSession, source_dir: str, cfg: Config | No
     def summarise(lines: DataFrame) -> DataFrame:
         return ledger.ledger_monthly(ledger.classified_lines(ledger.ledger_scope(lines, pnl, cfg), cfg))
 
-    empty = summarise(spark.createDataFrame([], src.gl_lines.schema))
+    empty = summarise(spark.createDataFrame([], SOURCE_SCHEMAS["gl_lines"]))
     ensure_log(spark, log_path, empty.schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -64,6 +64,8 @@ def compensation_ledger_stream(spark: SparkSession, source_dir: str, cfg: Config
     merchant_ids = src.merchant_ids
     state = state_dir or state_folder(spark, "compensation_ledger", os.path.abspath(source_dir), cfg)
 
+    no_transactions = spark.createDataFrame([], SOURCE_SCHEMAS["agent_transactions"])
+
     def residual_rows(payments: DataFrame) -> DataFrame:
         return compensation.eligible_residuals(payments, merchant_ids, cfg)
 
@@ -75,10 +77,10 @@ def compensation_ledger_stream(spark: SparkSession, source_dir: str, cfg: Config
         return transactions.select("transaction_id", "payroll_id", "completed_at")
 
     logs = {
-        "residuals": (residual_rows(spark.createDataFrame([], src.residual_payments.schema)).schema,
+        "residuals": (residual_rows(spark.createDataFrame([], SOURCE_SCHEMAS["residual_payments"])).schema,
                       "residual_payments", residual_rows),
-        "transactions": (transaction_rows(src.agent_transactions).schema, "agent_transactions", transaction_rows),
-        "payouts": (payout_rows(src.agent_transactions).schema, "agent_transactions", payout_rows),
+        "transactions": (transaction_rows(no_transactions).schema, "agent_transactions", transaction_rows),
+        "payouts": (payout_rows(no_transactions).schema, "agent_transactions", payout_rows),
     }
     for name, (schema, table, build) in logs.items():
         path = os.path.join(state, name)
@@ -119,7 +121,7 @@ def implementation_cases_stream(spark: SparkSession, source_dir: str, cfg: Confi
     def winners(cases: DataFrame) -> DataFrame:
         return implementation.implementation_cases(cases, merchant_ids, agent_days, cfg)
 
-    schema = winners(spark.createDataFrame([], src.impl_cases.schema)).schema
+    schema = winners(spark.createDataFrame([], SOURCE_SCHEMAS["impl_cases"])).schema
     ensure_log(spark, log_path, schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
