@@ -58,17 +58,27 @@ class Run:
     def ledger_monthly(self) -> DataFrame:
         return self._reused(ledger.ledger_monthly(self.ledger_lines))
 
+    @functools.cached_property
+    def pool_input(self) -> DataFrame:
+        """Ledger rows the pools are summed from.
+
+        Pools are exact sums, so they are the same over lines or over the
+        monthly summary. A single job sums the lines (one shuffle); a shared
+        run reads the checkpointed summary instead of rescanning the ledger.
+        """
+        return self.ledger_monthly if self.shared else self.ledger_lines
+
     @functools.cached_property
     def implementation_pool(self) -> DataFrame:
-        return ledger.implementation_pool(self.ledger_monthly, self.cfg)
+        return ledger.implementation_pool(self.pool_input, self.cfg)
 
     @functools.cached_property
     def implementation_pool_untagged(self) -> DataFrame:
-        return ledger.implementation_pool_untagged(self.ledger_monthly, self.cfg)
+        return ledger.implementation_pool_untagged(self.pool_input, self.cfg)
 
     @functools.cached_property
     def acquisition_pools(self) -> DataFrame:
-        return ledger.acquisition_cost_pools(self.ledger_monthly)
+        return ledger.acquisition_cost_pools(self.pool_input)
 
     # merchants ------------------------------------------------------------
     @functools.cached_property
