@@ -102,6 +102,7 @@ def test_first_full_month_residual_matches_midnight_only(spark):
         ("bonus", ts("2022-01-01 00:00:00"), money(7)),
     ], "type string, accrual_at timestamp_ntz, amount decimal(28,2)").selectExpr(
         f"'{mid('a')}' AS original_merchant_id", "*")
-    row = compensation.merchant_direct_compensation(dimension, ledger, Config(report_start=dt.date(2023, 1, 1))).collect()[0]
+    cfg = Config(report_start=dt.date(2023, 1, 1))
+    row = compensation.merchant_direct_compensation(dimension, ledger, cfg).collect()[0]
     assert row["residuals_direct"] == money(10)
     assert row["commissions_direct"] == money(7)

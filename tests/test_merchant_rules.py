@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import d, mid, money, rows_frame, ts
+from tests.builders import d, mid, rows_frame, ts
 from unitecon.config import Config
 from unitecon.operators import calendar, implementation, merchants, workforce
 

@@ -32,8 +32,8 @@ def test_first_run_equals_the_flagship_and_reruns_are_stable(spark, scratch_dir)
 def test_merge_replaces_present_and_keeps_absent_rows(spark, scratch_dir):
     target = os.path.join(scratch_dir, "target")
     schema = upsert.TARGET_SCHEMA
-    old = spark.createDataFrame([("m1", dt.date(2023, 1, 1), 1.0, 1.0, None), ("m2", dt.date(2023, 1, 1), 2.0, 2.0, None)],
-                                schema).drop("as_of")
+    old = spark.createDataFrame([("m1", dt.date(2023, 1, 1), 1.0, 1.0, None),
+                                 ("m2", dt.date(2023, 1, 1), 2.0, 2.0, None)], schema).drop("as_of")
     upsert.merge_into_target(spark, target, old, dt.date(2024, 1, 1))
     new = spark.createDataFrame([("m2", dt.date(2023, 2, 1), 5.0, 6.0, None), ("m3", None, 0.0, None, None)],
                                 schema).drop("as_of")

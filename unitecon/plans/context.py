@@ -1,8 +1,9 @@
 """Shared intermediate relations of one job run.
 
-``Run`` memoises the intermediate DataFrames of a run (scoped ledger,
+``Run`` memoises the intermediate DataFrames of a job (scoped ledger,
 merchant dimension, winning cases, ...) so a composed report builds each
-once and Spark sees identical sub-plans it can reuse.
+once, and every job reads the sources through one schema-checked
+``Sources`` instance.
 """
 
 from __future__ import annotations
@@ -12,7 +13,17 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from unitecon.config import DEFAULT, Config
-from unitecon.operators import acquisition, activity, calendar, compensation, revenue, implementation, ledger, merchants, workforce
+from unitecon.operators import (
+    acquisition,
+    activity,
+    calendar,
+    compensation,
+    implementation,
+    ledger,
+    merchants,
+    revenue,
+    workforce,
+)
 from unitecon.session import shared_dir
 from unitecon.sources import Sources
 
