@@ -89,6 +89,9 @@ def test_replayed_batch_counts_once(spark, scratch_dir):
     append_batch(rows, log, 0)  # the same batch written again after a stop
     append_batch(rows, log, 1)
     assert read_log(spark, log, rows.schema).count() == 2
+    # Rows of an attempt that stopped before its marker was written are never read.
+    rows.selectExpr("*", "CAST(2 AS BIGINT) AS _batch_id", "'stopped' AS _attempt").write.mode("append").parquet(log)
+    assert read_log(spark, log, rows.schema).count() == 2
 
 
 def test_sources_are_all_declared():
