@@ -64,8 +64,17 @@ def eligible_residuals(payments: DataFrame, merchant_ids: DataFrame, cfg: Config
 
 
 def with_payouts(residuals: DataFrame, payouts: DataFrame) -> DataFrame:
-    """Attach payroll id and completion time of each residual's payout transaction."""
-    return residuals.join(payout_lookup(payouts), "transaction_id", "left").select(*RESIDUAL_ENTRY_COLUMNS)
+    """Attach payroll id and completion time of each residual's payout transaction.
+
+    Residuals without a payout id (a large share of them) cannot match, so
+    they skip the join instead of hashing every NULL key into one task.
+    """
+    known = residuals.where(F.col("transaction_id").isNotNull())
+    unpaid = (residuals.where(F.col("transaction_id").isNull())
+              .withColumns({"payroll_id": F.lit(None).cast("string"),
+                            "completed_at": F.lit(None).cast("timestamp_ntz")}))
+    matched = known.join(payout_lookup(payouts), "transaction_id", "left")
+    return matched.select(*RESIDUAL_ENTRY_COLUMNS).unionByName(unpaid.select(*RESIDUAL_ENTRY_COLUMNS))
 
 
 def residual_entries(payments: DataFrame, merchant_ids: DataFrame, transactions: DataFrame,

@@ -47,7 +47,7 @@ def merchant_cac_statement(spark: SparkSession, source_dir: str, cfg: Config | N
     With ``output_path`` the statement is also written there as Parquet
     partitioned by activation month and read back.
     """
-    run = Run(spark, source_dir, cfg)
+    run = Run(spark, source_dir, cfg, reuse=("dimension",))
     statement = acquisition.merchant_cac_statement(run.allocated, run.revenue_phases)
     if output_path is None:
         return statement
@@ -57,7 +57,7 @@ def merchant_cac_statement(spark: SparkSession, source_dir: str, cfg: Config | N
 
 def cac_monthly_summary(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
     """Per activation month, BDR deal-cost distribution and cost totals, newest first."""
-    return acquisition.cac_monthly_summary(Run(spark, source_dir, cfg).allocated)
+    return acquisition.cac_monthly_summary(Run(spark, source_dir, cfg, reuse=("dimension",)).allocated)
 
 
 def cac_monthly_summary_approx(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
@@ -96,9 +96,9 @@ def merchant_unit_economics(spark: SparkSession, source_dir: str, cfg: Config |
     """One wide row per original merchant: implementation, acquisition, agent pay and revenue.
 
     The ledger summary, merchant dimension and winning cases each feed
-    several parts of this report, so they are checkpointed once and shared.
+    several parts of this report, so they are materialised once and shared.
     """
-    run = Run(spark, source_dir, cfg, shared=True)
+    run = Run(spark, source_dir, cfg, reuse=("ledger_monthly", "dimension", "cases"))
     implementation = (run.implementation_cost.groupBy("original_merchant_id")
                       .agg(F.sum("standard_cost").alias("standard_cost"),
                            F.sum("allocated_total").alias("implementation_cost")))

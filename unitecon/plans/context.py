@@ -28,25 +28,33 @@ from unitecon.session import shared_dir
 from unitecon.sources import Sources
 
 
+# Intermediates a report may materialise once because several of its parts read them.
+REUSABLE = ("ledger_monthly", "dimension", "cases")
+
+
 class Run:
     """Intermediate relations of one job.
 
-    With ``shared=True`` the relations that a wide report reads several
-    times (ledger summary, merchant dimension, winning cases) are
-    checkpointed once to the shared checkpoint folder: every consumer then
-    reads the materialised result instead of rescanning and re-joining the
-    large sources, and the lineage is cut so a lost executor recomputes
-    only from the checkpoint.
+    ``reuse`` names the relations (from ``REUSABLE``) that the report reads
+    more than once. Each is checkpointed once to the shared checkpoint
+    folder, so its consumers read the small materialised result instead of
+    rescanning and re-joining the large sources (the ledger, agent days),
+    and the lineage is cut so a lost executor recomputes only from the
+    checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, cfg: Config | None = None, shared: bool = False):
+    def __init__(self, spark: SparkSession, source_dir: str, cfg: Config | None = None,
+                 reuse: tuple[str, ...] = ()):
+        unknown = set(reuse) - set(REUSABLE)
+        if unknown:
+            raise ValueError(f"cannot reuse {sorted(unknown)}")
         self.spark = spark
         self.cfg = cfg or DEFAULT
         self.src = Sources(spark, source_dir)
-        self.shared = shared
+        self.reuse = frozenset(reuse)
 
-    def _reused(self, df: DataFrame) -> DataFrame:
-        if not self.shared:
+    def _reused(self, name: str, df: DataFrame) -> DataFrame:
+        if name not in self.reuse:
             return df
         shared_dir(self.spark)
         return df.checkpoint(eager=True)
@@ -67,17 +75,17 @@ class Run:
 
     @functools.cached_property
     def ledger_monthly(self) -> DataFrame:
-        return self._reused(ledger.ledger_monthly(self.ledger_lines))
+        return self._reused("ledger_monthly", ledger.ledger_monthly(self.ledger_lines))
 
     @functools.cached_property
     def pool_input(self) -> DataFrame:
         """Ledger rows the pools are summed from.
 
         Pools are exact sums, so they are the same over lines or over the
-        monthly summary. A single job sums the lines (one shuffle); a shared
-        run reads the checkpointed summary instead of rescanning the ledger.
+        monthly summary. Without a reused summary the pools sum the lines
+        (one shuffle); with one they read it instead of rescanning the ledger.
         """
-        return self.ledger_monthly if self.shared else self.ledger_lines
+        return self.ledger_monthly if "ledger_monthly" in self.reuse else self.ledger_lines
 
     @functools.cached_property
     def implementation_pool(self) -> DataFrame:
@@ -98,20 +106,20 @@ class Run:
 
     @functools.cached_property
     def dimension(self) -> DataFrame:
-        return self._reused(merchants.merchant_dimension(self.src.orig_merchants, self.src.agent_days,
-                                                         self.src.revenue_rollforward, self.cfg))
+        return self._reused("dimension", merchants.merchant_dimension(
+            self.src.orig_merchants, self.src.agent_days, self.src.revenue_rollforward, self.cfg))
 
     @functools.cached_property
     def merchant_months(self) -> DataFrame:
         """Lifecycle merchants' activation and first full month."""
-        source = self.dimension if self.shared else self.lifecycle
+        source = self.dimension if "dimension" in self.reuse else self.lifecycle
         return source.select("original_merchant_id", "activation_month", "first_full_month")
 
     # implementation -------------------------------------------------------
     @functools.cached_property
     def cases(self) -> DataFrame:
-        return self._reused(implementation.implementation_cases(self.src.impl_cases, self.src.merchant_ids,
-                                                                self.src.agent_days, self.cfg))
+        return self._reused("cases", implementation.implementation_cases(
+            self.src.impl_cases, self.src.merchant_ids, self.src.agent_days, self.cfg))
 
     @functools.cached_property
     def case_activity(self) -> DataFrame:

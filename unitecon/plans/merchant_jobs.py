@@ -85,8 +85,12 @@ def function_headcount_approx(spark: SparkSession, source_dir: str, cfg: Config
 
 
 def monthly_drivers(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
-    """Report: per closed month, milestones, install units, activations and headcounts (23 columns)."""
-    run = Run(spark, source_dir, cfg)
+    """Report: per closed month, milestones, install units, activations and headcounts (23 columns).
+
+    Activations and productive headcount both read the merchant dimension,
+    so it is materialised once.
+    """
+    run = Run(spark, source_dir, cfg, reuse=("dimension",))
     return (run.case_activity
             .join(run.activations, "base_month", "left")
             .join(run.productive_headcount, "base_month", "left")
