@@ -33,10 +33,6 @@ def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 4)
     if isinstance(value, Decimal):
         return value.normalize() if value != 0 else Decimal(0)
     if isinstance(value, dt.datetime):
@@ -45,7 +41,8 @@ def _norm(value):
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((v is None, repr(v)) for v in row)
+    # Floats are rounded only to order the rows; values are compared with a tolerance.
+    return tuple((v is None, repr(round(v, 3) if isinstance(v, float) else v)) for v in row)
 
 
 def normalized(rows) -> list[tuple]:
@@ -54,6 +51,8 @@ def normalized(rows) -> list[tuple]:
 
 def close(a, b, rel: float = 1e-9, abs_tol: float = 1e-6) -> bool:
     if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
     return a == b
 
