@@ -5,6 +5,7 @@ from unitecon.functions.columns import (
     contains_ci,
     cond_sum,
     div0,
+    exact_sum,
     first_match,
     flag,
     month_of,
@@ -12,5 +13,5 @@ from unitecon.functions.columns import (
     try_ratio,
 )
 
-__all__ = ["as_double", "contains_ci", "cond_sum", "div0", "first_match", "flag", "month_of",
+__all__ = ["as_double", "contains_ci", "cond_sum", "div0", "exact_sum", "first_match", "flag", "month_of",
            "starts_ci", "try_ratio"]

@@ -61,3 +61,13 @@ def div0(numerator: Column, denominator: Column) -> Column:
     return (F.when(numerator.isNull() | denominator.isNull(), F.lit(None).cast("double"))
             .when(denominator == 0, F.lit(0.0))
             .otherwise(F.try_divide(as_double(numerator), as_double(denominator))))
+
+
+def exact_sum(col: Column) -> Column:
+    """Sum of a double column that does not depend on row order.
+
+    Each value is taken as a decimal with 12 fractional digits and summed
+    exactly, then returned as a double; a plain double sum can differ in its
+    last bits between runs because partitions are added in varying order.
+    """
+    return F.sum(col.cast("decimal(38,12)")).cast("double")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
-from unitecon.functions import div0
+from unitecon.functions import div0, exact_sum
 from unitecon.functions.aggregates import exact_median_by
 from unitecon.operators.calendar import METRIC_LABELS
 
@@ -159,12 +159,12 @@ def merchant_cac_statement(allocated: DataFrame, phases: DataFrame) -> DataFrame
 
 def _monthly_totals(allocated: DataFrame) -> DataFrame:
     return allocated.groupBy("activation_month").agg(
-        F.sum("referral_cost").alias("referral_cost_total"),
+        exact_sum(F.col("referral_cost")).alias("referral_cost_total"),
         F.max("deal_cost").alias("deal_cost_max"),
         F.min("deal_cost").alias("deal_cost_min"),
-        F.sum("deal_cost").alias("deal_cost_total"),
-        F.sum("bonus_cost").alias("bonus_cost_total"),
-        F.sum("non_productive_cost").alias("non_productive_cost_total"))
+        exact_sum(F.col("deal_cost")).alias("deal_cost_total"),
+        exact_sum(F.col("bonus_cost")).alias("bonus_cost_total"),
+        exact_sum(F.col("non_productive_cost")).alias("non_productive_cost_total"))
 
 
 SUMMARY_COLUMNS = ("activation_month", "referral_cost_total", "deal_cost_max", "deal_cost_median",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
+from unitecon.functions import exact_sum
 from unitecon.operators import acquisition, fulfillment
 from unitecon.plans.context import Run
 
@@ -100,8 +101,8 @@ def merchant_unit_economics(spark: SparkSession, source_dir: str, cfg: Config |
     """
     run = Run(spark, source_dir, cfg, reuse=("ledger_monthly", "dimension", "cases"))
     implementation = (run.implementation_cost.groupBy("original_merchant_id")
-                      .agg(F.sum("standard_cost").alias("standard_cost"),
-                           F.sum("allocated_total").alias("implementation_cost")))
+                      .agg(exact_sum(F.col("standard_cost")).alias("standard_cost"),
+                           exact_sum(F.col("allocated_total")).alias("implementation_cost")))
     acquisition_costs = run.allocated.select("original_merchant_id", "deal_cost", "bonus_cost", "referral_cost")
     direct = run.direct_compensation.select("original_merchant_id", "residuals_direct", "commissions_direct")
     software = run.software_run_rate.select("original_merchant_id", "software_cost_estimate")
