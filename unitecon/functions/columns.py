@@ -22,6 +22,25 @@ def first_match(rules: Sequence[tuple[Column, object]], otherwise: object) -> Co
     return otherwise if expr is None else expr.otherwise(otherwise)
 
 
+def sql_literal(value: object) -> str:
+    """A Spark SQL literal for a Python string or number."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, bool) or not isinstance(value, (int, float)):
+        raise TypeError(f"unsupported literal {value!r}")
+    return repr(value)
+
+
+def in_list(operand: str, values: Sequence[object]) -> Column:
+    """``operand IN (values...)`` as one SQL expression.
+
+    ``operand`` is a SQL expression over the row, usually a column name.
+    Building the list as one expression keeps long literal lists to a
+    single call into the JVM instead of one per value.
+    """
+    return F.expr(f"{operand} IN ({', '.join(sql_literal(v) for v in values)})")
+
+
 def contains_ci(col: Column, text: str) -> Column:
     """Case-insensitive substring test; NULL input gives NULL."""
     return F.lower(col).contains(F.lit(text.lower()))

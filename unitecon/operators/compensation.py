@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
-from unitecon.functions import contains_ci, first_match, month_of, starts_ci
+from unitecon.functions import contains_ci, first_match, in_list, month_of, starts_ci
 
 AMOUNT_TYPE = "decimal(28,2)"
 INVOICE_FUNDING_PREFIX = "Activation - Invoice Funding"
@@ -126,10 +126,10 @@ def transaction_classification(transactions: DataFrame, merchant_ids: DataFrame,
 def transaction_signed_amounts(classified: DataFrame) -> DataFrame:
     """Normalised signs; monthly residuals carried by the residual feed are zeroed, not dropped."""
     label, desc = F.col("type_label"), F.col("description")
-    debit_sign = F.when(label.isin("Debit", "Chargeback") & (F.col("amount") > 0), F.lit(-1)).otherwise(F.lit(1))
+    debit_sign = F.when(in_list("type_label", ("Debit", "Chargeback")) & (F.col("amount") > 0), F.lit(-1)).otherwise(F.lit(1))
     payroll_factor = first_match([
         (label == "Residual Buyout Debit", -1),
-        (label.isin("Advance Against Bonuses", "Advance Against Residuals"), 0),
+        (in_list("type_label", ("Advance Against Bonuses", "Advance Against Residuals")), 0),
         (label == "Merchant Fee Debit W2 (Post-tax)", 1),
         (desc == "Loan Settlement", -1),
         (desc == "Loan Payoff Settlement", 0),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
-from unitecon.functions import cond_sum, first_match, starts_ci
+from unitecon.functions import cond_sum, first_match, in_list, starts_ci
 
 # Decimal type of an exact sum of ledger amounts.
 SUM_TYPE = "decimal(28,2)"
@@ -76,7 +76,7 @@ def ledger_scope(gl_lines: DataFrame, pnl: DataFrame, cfg: Config) -> DataFrame:
     lines = gl_lines.where(
         (F.col("amount") != 0)
         & ~F.col("account_number").startswith(cfg.excluded_account_prefix)
-        & ~F.coalesce(F.col("class_name"), F.lit("na")).isin(*cfg.excluded_classes))
+        & ~in_list("coalesce(class_name, 'na')", cfg.excluded_classes))
     mapping = pnl.where(
         (F.col("ebitda_presentation") == "EBITDA")
         & (F.col("net_revenue_presentation") == "Net Revenue")
@@ -97,9 +97,9 @@ def employee_id_expr() -> F.Column:
 
 
 def cac_treatment_expr() -> F.Column:
-    l3, sub = F.col("pnl_l3"), F.col("sub_function")
+    l3 = F.col("pnl_l3")
     return first_match([
-        (l3.isin(*COST_OF_REVENUE_L3) & sub.isin(*SERVICE_SUB_FUNCTIONS), "exclude from CAC"),
+        (in_list("pnl_l3", COST_OF_REVENUE_L3) & in_list("sub_function", SERVICE_SUB_FUNCTIONS), "exclude from CAC"),
         (l3 == ALLOCATION_L3, "the rest of allocations"),
     ], "keep as CAC")
 
@@ -107,11 +107,11 @@ def cac_treatment_expr() -> F.Column:
 def cost_category_expr(cfg: Config) -> F.Column:
     l3 = F.col("pnl_l3")
     return first_match([
-        (F.col("account_number").isin(*cfg.shipping_accounts), "Shipping Cost of Revenue"),
-        (l3.isin(*FACILITIES_L3), "Facilities & 3rd Party Services"),
-        (l3.isin(*FRINGE_L3), "Fringe Benefits"),
-        (l3.isin(*BONUS_L3), "Bonuses Commissions"),
-        (l3.isin(*GAAP_COMMISSION_L3), "GAAP Commissions"),
+        (in_list("account_number", cfg.shipping_accounts), "Shipping Cost of Revenue"),
+        (in_list("pnl_l3", FACILITIES_L3), "Facilities & 3rd Party Services"),
+        (in_list("pnl_l3", FRINGE_L3), "Fringe Benefits"),
+        (in_list("pnl_l3", BONUS_L3), "Bonuses Commissions"),
+        (in_list("pnl_l3", GAAP_COMMISSION_L3), "GAAP Commissions"),
         ((l3 == cfg.referral_l3) & starts_ci(F.col("memo"), REFERRAL_MEMO_PREFIX)
          & (F.col("line_memo") == REFERRAL_LINE_MEMO), "Merchant Referral"),
         (l3 == cfg.referral_l3, "Other Referral"),

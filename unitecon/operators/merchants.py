@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
-from unitecon.functions import contains_ci, first_match, month_of
+from unitecon.functions import contains_ci, first_match, in_list, month_of
 
 LIFECYCLE_COLUMNS = (
     "original_merchant_id", "account_id", "agent_id", "payments_mid", "accepted_date",
@@ -81,7 +81,7 @@ def with_first_full_month(lifecycle: DataFrame, rollforward: DataFrame) -> DataF
 
 
 def agent_segment_columns(cfg: Config) -> dict[str, F.Column]:
-    named = F.col("agent_id").isin(*cfg.named_dealers)
+    named = in_list("agent_id", cfg.named_dealers)
     agent_type = F.col("agent_type")
     label = cfg.named_dealer_label
     return {
@@ -93,7 +93,7 @@ def agent_segment_columns(cfg: Config) -> dict[str, F.Column]:
             (agent_type == "1099-Inactive Lifetime", "Inactive Lifetime"),
             (contains_ci(agent_type, "inactive"), "Inactive"),
             (contains_ci(agent_type, "1099"), "1099s"),
-            (agent_type.isin(*SALARY_AGENT_TYPES), "W2 Salary"),
+            (in_list("agent_type", SALARY_AGENT_TYPES), "W2 Salary"),
         ], "W2 Commission Only"),
         "merchant_type": first_match([(named, label)], F.col("sales_channel")),
     }

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
-from unitecon.functions import cond_sum
+from unitecon.functions import cond_sum, in_list
 
 SUM_TYPE = "decimal(28,2)"
 REVENUE_L1 = ("Revenue", "Cost Of Revenue")
@@ -38,7 +38,7 @@ def merchant_revenue_rows(monthly: DataFrame, merchant_ids: DataFrame, lifecycle
                           cfg: Config) -> DataFrame:
     """Monthly revenue and cost-of-revenue rows of recent cohorts, with their original merchant."""
     rows = monthly.where(F.col("merchant_id").isNotNull() & (F.col("period") >= F.lit(cfg.report_start))
-                         & F.col("pnl_l1").isin(*REVENUE_L1))
+                         & in_list("pnl_l1", REVENUE_L1))
     mids = merchant_ids.where(F.col("original_merchant_id").isNotNull()).select(
         "merchant_id", "original_merchant_id")
     cohort = lifecycle.where(F.col("activation_month") >= F.lit(cfg.revenue_cohort_start)).select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
-from unitecon.functions import month_of
+from unitecon.functions import in_list, month_of
 
 EMPLOYEE_COLUMNS = (
     "file_id", "employee_id", "file_date", "file_month", "synced_at", "position_status",
@@ -35,7 +35,7 @@ def employee_functions(workers: DataFrame, pnl: DataFrame, cfg: Config) -> DataF
     """Active or on-leave non-contractor census rows with their department's sub-function."""
     mapping = pnl.select(F.col("account_department_id").alias("_key"), "sub_function")
     rows = (workers.where((F.col("worker_category") != CONTRACTOR_CATEGORY)
-                          & F.col("position_status").isin(*ACTIVE_STATUSES))
+                          & in_list("position_status", ACTIVE_STATUSES))
             .withColumns({
                 "file_month": month_of(F.col("file_date")),
                 "_key": F.concat(F.lit(cfg.payroll_account + "|"), F.col("department_code").cast("string")),
@@ -52,7 +52,7 @@ def employee_latest_snapshot(functions: DataFrame) -> DataFrame:
 
 def _headcount_rows(latest: DataFrame) -> DataFrame:
     """Distinct (month, function, employee) rows of the five counted functions."""
-    return (latest.where(F.col("sub_function").isin(*[f for f, _ in HEADCOUNT_FUNCTIONS]))
+    return (latest.where(in_list("sub_function", [f for f, _ in HEADCOUNT_FUNCTIONS]))
             .select("file_month", "sub_function", "employee_id").distinct())
 
 
@@ -67,7 +67,7 @@ def function_headcount(spine: DataFrame, latest: DataFrame) -> DataFrame:
 
 def function_headcount_approx(spine: DataFrame, latest: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of the same headcounts, for very large censuses."""
-    rows = latest.where(F.col("sub_function").isin(*[f for f, _ in HEADCOUNT_FUNCTIONS]))
+    rows = latest.where(in_list("sub_function", [f for f, _ in HEADCOUNT_FUNCTIONS]))
     monthly = rows.groupBy("file_month").agg(*[
         F.approx_count_distinct(F.when(F.col("sub_function") == f, F.col("employee_id")), rsd).alias(c)
         for f, c in HEADCOUNT_FUNCTIONS])
