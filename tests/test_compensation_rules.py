@@ -10,7 +10,7 @@ from unitecon.operators import compensation
 
 CFG = Config()
 
-# (type, type_label, description, raw amount, expected signed amount)
+# Made-up payouts: (type, type_label, description, raw amount, expected signed amount)
 SIGN_CASES = [
     ("bonus", "Debit", "x", 100, -100),
     ("bonus", "Chargeback", "x", -100, -100),

@@ -68,6 +68,7 @@ def test_merchant_resolution(spark, memo, tagged, expected):
     assert rows[0]["merchant_id"] == expected
 
 
+# Payroll memos and employee ids below are made up for the test.
 @pytest.mark.parametrize("memo, expected", [
     ("payroll ADPID#_A1B2C3D4E trailing", "A1B2C3D4E"),
     ("ADPID#Z9Y8X7W6V", "Z9Y8X7W6V"),

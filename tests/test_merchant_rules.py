@@ -100,6 +100,7 @@ def test_completed_case_wins_and_dealers_are_excluded(spark):
 
 
 def test_latest_census_file_keeps_all_its_rows_only(spark):
+    # Census files and employee ids are made up for the test.
     def row(file_id, employee, file_date, synced, department=100):
         return {"file_id": file_id, "employee_id": employee, "file_date": d(file_date), "synced_at": ts(synced),
                 "position_status": "Active", "worker_category": "Employee", "department_code": department}

@@ -15,6 +15,7 @@ SOURCE = scale_dir("sf0.01")
 
 
 def test_missing_or_mistyped_column_fails(spark, scratch_dir):
+    # Deliberately broken copies of two sources, made for the test.
     bad = os.path.join(scratch_dir, "bad")
     os.makedirs(bad)
     for name in os.listdir(SOURCE):
