@@ -49,3 +49,24 @@ def merchant_hardware_cogs(cogs: DataFrame) -> DataFrame:
     return cogs.groupBy("original_merchant_id", "fulfillment_month").agg(
         F.sum("cogs_amount").alias("cogs_amount"), F.sum("quantity").alias("units"),
         F.count(F.lit(1)).alias("lines"))
+
+
+def merchant_hardware_cogs_phases(monthly_cogs: DataFrame, merchant_months: DataFrame) -> DataFrame:
+    """Per original merchant, hardware COGS shipped up to its first full month versus later.
+
+    Reads the merchant-month COGS totals, so each merchant's lines are
+    already collapsed before the join to the merchant dimension. A merchant
+    without a first full month counts only in the totals.
+    """
+    months = merchant_months.select("original_merchant_id", "first_full_month")
+    rows = (monthly_cogs.where(F.col("original_merchant_id").isNotNull())
+            .join(months, "original_merchant_id", "inner"))
+    activation = F.col("fulfillment_month") <= F.col("first_full_month")
+    replacement = F.col("fulfillment_month") > F.col("first_full_month")
+    return rows.groupBy("original_merchant_id", "first_full_month").agg(
+        F.sum(F.when(activation, F.col("cogs_amount"))).alias("activation_cogs"),
+        F.sum(F.when(replacement, F.col("cogs_amount"))).alias("replacement_cogs"),
+        F.sum("cogs_amount").alias("total_cogs"),
+        F.sum(F.when(activation, F.col("units"))).alias("activation_units"),
+        F.sum(F.when(replacement, F.col("units"))).alias("replacement_units"),
+        F.sum("lines").alias("lines"))

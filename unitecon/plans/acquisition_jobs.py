@@ -114,3 +114,11 @@ def merchant_unit_economics(spark: SparkSession, source_dir: str, cfg: Config |
     return joined.select("original_merchant_id", "activation_month", "lead_source", "activated_arr",
                          "standard_cost", "implementation_cost", "deal_cost", "bonus_cost", "referral_cost",
                          "residuals_direct", "commissions_direct", "software_cost_estimate", "revenue_total")
+
+
+def merchant_hardware_cogs_phases(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Per original merchant, hardware COGS in the activation phase versus replacements later."""
+    run = Run(spark, source_dir, cfg)
+    monthly = fulfillment.merchant_hardware_cogs(fulfillment.fulfillment_cogs(
+        fulfillment.fulfillment_order_lineage(run.src.erp_transactions), run.src.erp_lines, run.src.merchant_ids))
+    return fulfillment.merchant_hardware_cogs_phases(monthly, run.lifecycle)
