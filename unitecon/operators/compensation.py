@@ -198,3 +198,13 @@ def agent_compensation_monthly(ledger: DataFrame) -> DataFrame:
                            "type", "residual_detail")
             .agg(F.sum("amount").cast("decimal(38,2)").alias("amount"),
                  F.count(F.lit(1)).alias("entries")))
+
+
+def merchant_compensation_monthly(ledger: DataFrame) -> DataFrame:
+    """Agent pay per original merchant and accrual month: residuals versus all other pay."""
+    is_residual = F.col("type") == "residual"
+    return (ledger.groupBy("original_merchant_id", month_of(F.col("accrual_at")).alias("accrual_month"))
+            .agg(F.sum(F.when(is_residual, F.col("amount"))).cast("decimal(38,2)").alias("residual_amount"),
+                 F.sum(F.when(~is_residual, F.col("amount"))).cast("decimal(38,2)").alias("other_amount"),
+                 F.sum("amount").cast("decimal(38,2)").alias("total_amount"),
+                 F.count(F.lit(1)).alias("entries")))

@@ -37,3 +37,8 @@ def merchant_direct_compensation(spark: SparkSession, source_dir: str, cfg: Conf
 def agent_compensation_monthly(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
     """Compensation per agent, accrual month, feed, type and residual detail."""
     return compensation.agent_compensation_monthly(Run(spark, source_dir, cfg).compensation_ledger)
+
+
+def merchant_compensation_monthly(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Agent pay per original merchant and accrual month, residuals versus other pay."""
+    return compensation.merchant_compensation_monthly(Run(spark, source_dir, cfg).compensation_ledger)
