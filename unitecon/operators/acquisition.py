@@ -184,3 +184,11 @@ def cac_monthly_summary_approx(allocated: DataFrame, accuracy: int = 10000) -> D
         F.percentile_approx("deal_cost", 0.5, accuracy).alias("deal_cost_median"))
     return (_monthly_totals(allocated).join(medians, "activation_month", "left")
             .select(*SUMMARY_COLUMNS).orderBy(F.col("activation_month").desc()))
+
+
+def cac_metric_totals(statement: DataFrame) -> DataFrame:
+    """Per activation month and metric: merchants with a value and the total of the defined values."""
+    return (statement.where(F.col("is_defined"))
+            .groupBy("activation_month", "metric_index", "metric_label")
+            .agg(F.count("metric_value").alias("merchants_with_value"),
+                 exact_sum(F.col("metric_value")).alias("metric_total")))

@@ -122,3 +122,9 @@ def merchant_hardware_cogs_phases(spark: SparkSession, source_dir: str, cfg: Con
     monthly = fulfillment.merchant_hardware_cogs(fulfillment.fulfillment_cogs(
         fulfillment.fulfillment_order_lineage(run.src.erp_transactions), run.src.erp_lines, run.src.merchant_ids))
     return fulfillment.merchant_hardware_cogs_phases(monthly, run.lifecycle)
+
+
+def cac_metric_totals(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Statement totals per activation month and defined metric, to reconcile with the pools."""
+    run = Run(spark, source_dir, cfg, reuse=("dimension",))
+    return acquisition.cac_metric_totals(acquisition.merchant_cac_statement(run.allocated, run.revenue_phases))
