@@ -9,6 +9,8 @@ once, and every job reads the sources through one schema-checked
 from __future__ import annotations
 
 import functools
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,11 +38,11 @@ class Run:
     """Intermediate relations of one job.
 
     ``reuse`` names the relations (from ``REUSABLE``) that the report reads
-    more than once. Each is checkpointed once to the shared checkpoint
-    folder, so its consumers read the small materialised result instead of
-    rescanning and re-joining the large sources (the ledger, agent days),
-    and the lineage is cut so a lost executor recomputes only from the
-    checkpoint.
+    more than once. Each is written once as Parquet to the shared folder
+    named by ``spark.checkpoint.dir``, so its consumers read the small
+    materialised result instead of rescanning and re-joining the large
+    sources (the ledger, agent days), and the lineage is cut so a lost
+    executor recomputes only from the written table.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, cfg: Config | None = None,
@@ -54,10 +56,17 @@ class Run:
         self.reuse = frozenset(reuse)
 
     def _reused(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once as Parquet under the shared folder and read it back.
+
+        Parquet, unlike a row checkpoint, lets each consumer read only its
+        columns and push its filters into the scan. Every run writes to a new
+        folder, so nothing is overwritten.
+        """
         if name not in self.reuse:
             return df
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = os.path.join(shared_dir(self.spark), "materialized", f"{name}-{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # calendar -------------------------------------------------------------
     @functools.cached_property
