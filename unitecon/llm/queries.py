@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitecon.llm import exact_dedup, mixing, packing, secrets, substring_dedup, suffix_dedup
+from unitecon.llm import (
+    embedding_join,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    mixing,
+    packing,
+    secrets,
+    substring_dedup,
+    suffix_dedup,
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -55,3 +65,23 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place of every document in sequences of 2048 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.pack_documents(_table(spark, source_dir, "documents"), vocabulary)
+
+
+def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    models = language_id.fit_languages(docs.where(~held_out).select("lang", "text"))
+    return language_id.identify_language(docs, models).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits", "rejected")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return html_extraction.extract_main_text(_table(spark, source_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vector, its near-duplicates by cosine and the group they form."""
+    return embedding_join.similar_vectors(_table(spark, source_dir, "embeddings"))
