@@ -25,6 +25,7 @@ def components(links: DataFrame) -> DataFrame:
     is split over tasks.
     """
     edges = saved(_distinct(links.where("a is not null and b is not null")))
+    before = None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
@@ -34,10 +35,11 @@ def components(links: DataFrame) -> DataFrame:
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"),
                                                                               F.col("m").alias("b")))).alias("e"))
         after = saved(_distinct(small.select("e.*")))
-        if _digest(after) == _digest(edges):
+        digest = _digest(after)
+        if digest == before:
             return after.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
                 after.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        edges = after
+        edges, before = after, digest
 
 
 def _distinct(links: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from unitecon.llm import (
     html_extraction,
     language_id,
     mixing,
+    ngram_join,
     packing,
     secrets,
     substring_dedup,
@@ -85,3 +86,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per vector, its near-duplicates by cosine and the group they form."""
     return embedding_join.similar_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the group of near copies it belongs to."""
+    return ngram_join.near_duplicates(_table(spark, source_dir, "documents"))
