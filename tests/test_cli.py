@@ -4,6 +4,7 @@ import os
 
 from tests.support import scale_dir
 from unitecon import cli
+from unitecon.session import build_session
 
 
 def test_writes_the_flagship(spark, scratch_dir):
@@ -19,3 +20,9 @@ def test_dates_reach_the_job(spark, scratch_dir):
     cli.main(["monthly_drivers", "--source", scale_dir("sf0.001"), "--output", out, "--as-of", "2024-03-20"])
     months = sorted(r["base_month"].isoformat() for r in spark.read.parquet(out).collect())
     assert months[0] == "2023-01-01" and months[-1] == "2024-01-01"
+
+
+def test_the_cluster_decides_on_master_and_partitions(spark):
+    before = spark.sparkContext.master, spark.conf.get("spark.sql.shuffle.partitions")
+    session = build_session()
+    assert (session.sparkContext.master, session.conf.get("spark.sql.shuffle.partitions")) == before

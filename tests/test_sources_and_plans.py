@@ -66,3 +66,25 @@ def test_statement_written_partitioned(spark, scratch_dir):
     df = acquisition_jobs.merchant_cac_statement(spark, SOURCE, output_path=out)
     assert df.count() % 32 == 0
     assert any(name.startswith("activation_month=") for name in os.listdir(out))
+
+
+def test_source_scan_checks_every_part_file(spark, scratch_dir):
+    for name in os.listdir(scale_dir("sf0.001")):
+        os.symlink(os.path.join(scale_dir("sf0.001"), name), os.path.join(scratch_dir, name))
+    os.unlink(os.path.join(scratch_dir, "gl_lines.parquet"))
+    lines = spark.read.parquet(os.path.join(scale_dir("sf0.001"), "gl_lines.parquet")).limit(10)
+    folder = os.path.join(scratch_dir, "gl_lines.parquet")
+    lines.write.parquet(folder)
+    source_jobs.source_scan(spark, scratch_dir)
+    lines.drop("class_name").write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match="class_name"):
+        source_jobs.source_scan(spark, scratch_dir)
+
+
+@pytest.mark.parametrize("job", [implementation_jobs.merchant_implementation_cost,
+                                 implementation_jobs.merchant_implementation_cost_untagged])
+def test_the_ledger_is_read_once(spark, job):
+    df = job(spark, scale_dir("sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "gl_lines" in line for line in plan.splitlines()) == 1

@@ -1,15 +1,17 @@
 """Streaming jobs: files arriving in several steps, restarts, and replayed micro-batches."""
 
+import datetime as dt
 import os
 import shutil
 
 import pyarrow.parquet as pq
 
 from tests.support import compare_rows, scale_dir, spark_rows
+from unitecon.config import Config
 from unitecon.plans import compensation_jobs, implementation_jobs, ledger_jobs
 from unitecon.sources.schemas import SOURCE_NAMES
 from unitecon.streaming import jobs
-from unitecon.streaming.batch_log import append_batch, ensure_log, read_log
+from unitecon.streaming.batch_log import append_batch, ensure_log, read_log, source_identity
 
 SOURCE = scale_dir("sf0.01")
 
@@ -96,3 +98,21 @@ def test_replayed_batch_counts_once(spark, scratch_dir):
 
 def test_sources_are_all_declared():
     assert len(SOURCE_NAMES) == 12
+
+
+def test_streams_read_folders_of_part_files(spark, scratch_dir):
+    """A table stored as a folder gains a part between runs, and only the run date changes."""
+    landing = landing_with(["pnl_account_departments"], scratch_dir)
+    files = split("gl_lines", "posted_at", 3, scratch_dir)
+    folder = os.path.join(landing, "gl_lines.parquet")
+    os.makedirs(folder)
+    release(files[:2], folder)
+    jobs.ledger_monthly_stream(spark, landing)
+    release(files[2:], folder)
+    final = jobs.ledger_monthly_stream(spark, landing, Config().with_dates(as_of=dt.date(2025, 2, 20)))
+    assert same(final, ledger_jobs.ledger_monthly(spark, SOURCE))
+
+
+def test_state_of_a_uri_does_not_depend_on_the_working_directory():
+    assert source_identity("s3a://bucket/raw/") == "s3a://bucket/raw"
+    assert source_identity("raw") == os.path.abspath("raw")

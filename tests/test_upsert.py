@@ -59,3 +59,13 @@ def test_stopped_run_leaves_no_trace(spark, scratch_dir):
 def test_config_is_frozen():
     cfg = Config()
     assert dataclasses.replace(cfg, as_of=dt.date(2024, 1, 1)).as_of == dt.date(2024, 1, 1)
+
+
+def test_a_later_run_keeps_rows_that_it_does_not_compute(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "raw")
+    os.symlink(SOURCE, source)
+    first = {r["merchant_id"]: r for r in upsert.merchant_implementation_cost_upsert(spark, source).collect()}
+    later = Config().with_dates(report_start=dt.date(2024, 6, 1), as_of=dt.date(2025, 2, 15))
+    second = {r["merchant_id"]: r for r in upsert.merchant_implementation_cost_upsert(spark, source, later).collect()}
+    assert second.keys() >= first.keys()
+    assert {r["as_of"] for r in second.values()} == {Config().as_of, later.as_of}

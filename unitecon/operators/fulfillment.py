@@ -60,7 +60,7 @@ def merchant_hardware_cogs_phases(monthly_cogs: DataFrame, merchant_months: Data
     """
     months = merchant_months.select("original_merchant_id", "first_full_month")
     rows = (monthly_cogs.where(F.col("original_merchant_id").isNotNull())
-            .join(months, "original_merchant_id", "inner"))
+            .join(months, "original_merchant_id", "left"))
     activation = F.col("fulfillment_month") <= F.col("first_full_month")
     replacement = F.col("fulfillment_month") > F.col("first_full_month")
     return rows.groupBy("original_merchant_id", "first_full_month").agg(

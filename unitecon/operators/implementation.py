@@ -165,33 +165,32 @@ def merchant_work_units(cases: DataFrame, merchant_ids: DataFrame, lifecycle: Da
             .select(*WORK_UNIT_COLUMNS))
 
 
-def with_standard_cost(work_units: DataFrame, rates: DataFrame) -> DataFrame:
-    """Rate × units at the activation month's rates; zero when there is no rate month."""
+def with_rates(work_units: DataFrame, rates: DataFrame) -> DataFrame:
+    """Attach the activation month's unit rates and pools, all in one join, so the ledger is read once."""
     month_rates = rates.select(F.col("base_month").alias("_rate_month"),
                                F.col("cost_per_milestone").alias("_milestone_rate"),
-                               F.col("cost_per_install_unit").alias("_install_rate"))
-    joined = work_units.join(F.broadcast(month_rates),
-                             work_units["rate_month"] == month_rates["_rate_month"], "left")
-    return (joined.withColumns({
+                               F.col("cost_per_install_unit").alias("_install_rate"),
+                               F.col("installers_amount").alias("_installers"),
+                               F.col("other_amount").alias("_other"),
+                               F.col("total_amount").alias("_total"))
+    return work_units.join(F.broadcast(month_rates), F.col("rate_month") == F.col("_rate_month"), "left")
+
+
+def with_standard_cost(rated: DataFrame) -> DataFrame:
+    """Rate × units at the activation month's rates; zero when there is no rate month."""
+    return (rated.withColumns({
         "cost_per_install_unit": F.coalesce(F.col("_install_rate"), F.lit(0.0)),
         "milestone_unit_cost": F.coalesce(F.col("_milestone_rate"), F.lit(0.0)),
     }).withColumn("install_cost", F.col("cost_per_install_unit") * F.col("completed_units"))
-        .withColumn("standard_cost", F.lit(6) * F.col("milestone_unit_cost") + F.col("install_cost"))
-        .drop("_rate_month", "_milestone_rate", "_install_rate"))
+        .withColumn("standard_cost", F.lit(6) * F.col("milestone_unit_cost") + F.col("install_cost")))
 
 
-def with_cohort_allocation(work_units: DataFrame, rates: DataFrame) -> DataFrame:
+def with_cohort_allocation(rated: DataFrame, work_units: DataFrame) -> DataFrame:
     """Spread the activation month's pools over its cohort by staffed units and milestones."""
     cohort = (work_units.groupBy(F.col("activation_month").alias("_cohort"))
               .agg(F.sum("staffed_units").alias("month_staffed_units"),
                    F.sum("milestone_count").alias("month_milestones")))
-    pools = rates.select(F.col("base_month").alias("_pool_month"),
-                         F.col("installers_amount").alias("_installers"),
-                         F.col("other_amount").alias("_other"),
-                         F.col("total_amount").alias("_total"))
-    joined = (work_units
-              .join(F.broadcast(cohort), work_units["activation_month"].eqNullSafe(cohort["_cohort"]), "left")
-              .join(F.broadcast(pools), F.col("rate_month") == F.col("_pool_month"), "left"))
+    joined = rated.join(F.broadcast(cohort), F.col("activation_month").eqNullSafe(F.col("_cohort")), "left")
     return (joined.withColumns({
         "installer_unit_cost": div0(F.col("_installers"), F.col("month_staffed_units")),
         "other_unit_cost": div0(F.col("_other"), F.col("month_milestones")),
@@ -200,23 +199,22 @@ def with_cohort_allocation(work_units: DataFrame, rates: DataFrame) -> DataFrame
         "other_cost": F.col("other_unit_cost") * F.col("milestone_count"),
     }).withColumn("allocated_total", first_match(
         [(F.col("other_cost") == 0, div0(F.col("_total"), F.col("staffed_units") + F.col("milestone_count")))],
-        F.col("installer_cost") + F.col("other_cost")))
-        .drop("_cohort", "_pool_month", "_installers", "_other", "_total"))
+        F.col("installer_cost") + F.col("other_cost"))))
 
 
 def merchant_standard_cost(work_units: DataFrame, rates: DataFrame) -> DataFrame:
-    return with_standard_cost(work_units, rates).select(
+    return with_standard_cost(with_rates(work_units, rates)).select(
         "merchant_id", "cost_per_install_unit", "milestone_unit_cost", "install_cost", "standard_cost")
 
 
 def merchant_cohort_allocation(work_units: DataFrame, rates: DataFrame) -> DataFrame:
-    return with_cohort_allocation(work_units, rates).select(
+    return with_cohort_allocation(with_rates(work_units, rates), work_units).select(
         "merchant_id", "month_staffed_units", "month_milestones", "installer_unit_cost",
         "installer_cost", "other_unit_cost", "other_cost", "allocated_total")
 
 
 def merchant_implementation_cost(work_units: DataFrame, rates: DataFrame) -> DataFrame:
     """Work units, standard cost and cohort allocation side by side, one row per MID."""
-    costed = with_cohort_allocation(with_standard_cost(work_units, rates), rates)
+    costed = with_cohort_allocation(with_standard_cost(with_rates(work_units, rates)), work_units)
     milestone_costs = {f"{name}_cost": F.col("milestone_unit_cost") for _, name in MILESTONES}
     return costed.withColumns(milestone_costs).select(*FLAGSHIP_COLUMNS)

@@ -55,8 +55,9 @@ def merchant_software_run_rate(rows: DataFrame, cfg: Config) -> DataFrame:
     per_merchant = rows.groupBy("original_merchant_id", "first_full_month").agg(
         F.coalesce(cond_sum(software & (period == first), F.col("amount")), F.lit(0))
         .cast("double").alias("first_month_software_revenue"),
-        # averaged as an exact decimal, so the result does not depend on row order
-        F.avg(F.when(prior, F.col("amount"))).cast("double").alias("avg_prior_software_revenue"))
+        # an exact decimal sum, so the result does not depend on row order; divided at full precision
+        F.try_divide(F.sum(F.when(prior, F.col("amount"))).cast("double"), F.count(F.when(prior, F.col("amount"))))
+        .alias("avg_prior_software_revenue"))
     first_value, avg_value = F.col("first_month_software_revenue"), F.col("avg_prior_software_revenue")
     estimate = F.when((first_value == 0) | (avg_value < first_value), avg_value).otherwise(first_value)
     return (per_merchant.withColumn("software_revenue_estimate", estimate)

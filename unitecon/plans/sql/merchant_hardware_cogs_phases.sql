@@ -10,5 +10,6 @@ SELECT c.original_merchant_id, l.first_full_month,
          AS replacement_units,
        CAST(count(*) AS BIGINT) AS lines
 FROM fulfillment_cogs c
-JOIN merchant_lifecycle l ON l.original_merchant_id = c.original_merchant_id
+LEFT JOIN merchant_lifecycle l ON l.original_merchant_id = c.original_merchant_id
+WHERE c.original_merchant_id IS NOT NULL
 GROUP BY c.original_merchant_id, l.first_full_month

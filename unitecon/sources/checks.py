@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitecon.sources.loader import Sources
+from unitecon.sources.loader import Sources, check_files
 from unitecon.sources.schemas import SOURCE_NAMES, SOURCE_SCHEMAS
 
 # Reference checks: (table, column, target table, target column, check name).
@@ -32,6 +32,8 @@ def source_scan(src: Sources) -> DataFrame:
     mistyped column raises before any row is counted.
     """
     tables = {name: src.table(name) for name in SOURCE_NAMES}
+    for name in SOURCE_NAMES:
+        check_files(src.spark, src.source_dir, name)
     return _union([
         df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count",

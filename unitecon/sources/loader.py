@@ -23,17 +23,17 @@ def source_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-def check_schema(name: str, df: DataFrame) -> None:
+def check_schema(shown: str, df: DataFrame, name: str | None = None) -> None:
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
-    for field in SOURCE_SCHEMAS[name].fields:
+    for field in SOURCE_SCHEMAS[name or shown].fields:
         if field.name not in stored:
             problems.append(f"missing column {field.name}")
         elif stored[field.name] != field.dataType:
             problems.append(f"column {field.name} is {stored[field.name].simpleString()}, "
                             f"expected {field.dataType.simpleString()}")
     if problems:
-        raise SchemaMismatch(f"{name}: " + "; ".join(problems))
+        raise SchemaMismatch(f"{shown}: " + "; ".join(problems))
 
 
 def load_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -43,6 +43,13 @@ def load_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in SOURCE_SCHEMAS[name].fields])
 
 
+def check_files(spark: SparkSession, source_dir: str, name: str) -> None:
+    """Check the schema of each part file; a plain read looks at one and fills gaps in others with NULL."""
+    parts = spark.read.parquet(source_path(source_dir, name)).inputFiles()
+    for part in parts if len(parts) > 1 else ():
+        check_schema(f"{name} ({part})", spark.read.parquet(part), name)
+
+
 class Sources:
     """Lazily loaded, typed source tables of one folder.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,17 @@ from unitecon.streaming.batch_log import (
     ensure_log,
     read_log,
     run_available,
+    source_identity,
     source_stream,
     state_folder,
 )
 
 
+def _row_settings(cfg: Config) -> Config:
+    """The settings that logged rows depend on; a later run date goes on from the same state."""
+    return dataclasses.replace(cfg, as_of=DEFAULT.as_of)
+
+
 def ledger_monthly_stream(spark: SparkSession, source_dir: str, cfg: Config | None = None,
                           state_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Monthly ledger summary maintained from a stream of ledger-line files.
@@ -32,7 +39,7 @@ def ledger_monthly_stream(spark: SparkSession, source_dir: str, cfg: Config | No
     cfg = cfg or DEFAULT
     src = Sources(spark, source_dir)
     pnl = src.pnl_account_departments
-    state = state_dir or state_folder(spark, "ledger_monthly", os.path.abspath(source_dir), cfg)
+    state = state_dir or state_folder(spark, "ledger_monthly", source_identity(source_dir), _row_settings(cfg))
     log_path = os.path.join(state, "partials")
 
     def summarise(lines: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def compensation_ledger_stream(spark: SparkSession, source_dir: str, cfg: Config
     cfg = cfg or DEFAULT
     src = Sources(spark, source_dir)
     merchant_ids = src.merchant_ids
-    state = state_dir or state_folder(spark, "compensation_ledger", os.path.abspath(source_dir), cfg)
+    state = state_dir or state_folder(spark, "compensation_ledger", source_identity(source_dir), _row_settings(cfg))
 
     no_transactions = spark.createDataFrame([], SOURCE_SCHEMAS["agent_transactions"])
 
@@ -115,7 +122,7 @@ def implementation_cases_stream(spark: SparkSession, source_dir: str, cfg: Confi
     cfg = cfg or DEFAULT
     src = Sources(spark, source_dir)
     merchant_ids, agent_days = src.merchant_ids, src.agent_days
-    state = state_dir or state_folder(spark, "implementation_cases", os.path.abspath(source_dir), cfg)
+    state = state_dir or state_folder(spark, "implementation_cases", source_identity(source_dir), _row_settings(cfg))
     log_path = os.path.join(state, "winners")
 
     def winners(cases: DataFrame) -> DataFrame:
