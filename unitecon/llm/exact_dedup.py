@@ -7,6 +7,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from unitecon.llm.graph import saved
 
@@ -14,7 +15,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX = 64
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def folded_sha256(text: pd.Series) -> pd.Series:
     """SHA-256 of the UTF-8 text with A-Z, and no other letters, in lower case; null stays null."""
     return text.map(lambda x: hashlib.sha256(x.encode().lower()).hexdigest(), na_action="ignore")
