@@ -5,8 +5,7 @@ With a common order of all n-grams, two sets with Jaccard similarity ``s`` share
 that few texts share are indexed alone and give all their pairs. Frequent ones are combined with the
 next frequent one of the text, and each such group is compared through one of its texts, so a large
 family of near copies costs a few comparisons per text. What such a family leaves unconnected is then
-compared with all of it. Candidates are verified exactly, and pairs that earlier links already connect
-are skipped.
+compared with all of it. Candidates are verified exactly.
 """
 
 from __future__ import annotations
@@ -25,9 +24,9 @@ SHINGLE = 5
 PERCENT = 80
 # N-grams shared by at most so many texts are rare.
 RARE = 16
-# Texts made of frequent n-grams are compared by their first ones in hash order. Each of them is common to
-# texts of similarity 0.8 with that probability, so fewer than a quarter in common rule a link out: for
-# 16 that errs once in ten million pairs, which must have no rare n-gram in common either.
+# Candidates are first compared by their first n-grams in hash order. Each of them is common to texts of
+# similarity 0.8 with about that probability, so fewer than a quarter in common rule a link out: for 16
+# that errs once in ten million pairs.
 SKETCH = 16
 LEAST_COMMON = 0.25
 
@@ -100,6 +99,15 @@ def _fitting(pairs: DataFrame) -> DataFrame:
         F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
+def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs with enough of their first n-grams in common to be worth reading their texts."""
+    first = sets.groupBy("node").agg(F.first(F.slice("prefix", 1, 2 * SKETCH)).alias("sketch"))
+    sides = [first.select(F.col("node").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab"]
+    common = F.size(F.array_intersect("sketch_a", "sketch_b"))
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(
+        common >= LEAST_COMMON * F.least(F.size("sketch_a"), F.size("sketch_b"))).select("a", "b")
+
+
 def _placed(index: DataFrame, groups: DataFrame) -> DataFrame:
     return index.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
@@ -107,8 +115,7 @@ def _placed(index: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _side(df: DataFrame, name: str) -> DataFrame:
     """One side of the pairs of a token."""
-    return df.select("token", F.col("node").alias(f"node_{name}"), F.col("n").alias(f"n_{name}"),
-                     F.col("component").alias(f"component_{name}"))
+    return df.select("token", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "component") if c in df.columns))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -124,40 +131,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = docs.schema[id_col].dataType.simpleString()
     sets = saved(rows.mapInArrow(_prefixes, f"id {kind}, key long, node long, n long, prefix array<long>"))
     tokens = sets.select("node", "n", F.explode("prefix").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("token")
-    index = tokens.join(shared, "token").distinct()
-    df = index.groupBy("token").agg(F.count("*").alias("df"))
+    shared = tokens.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
+    index = saved(tokens.join(shared, "token").distinct())
+    df = index.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     index = saved(index.join(df, "token"))
-    central = index.groupBy("node").agg((F.sum("df") / F.first("n")).alias("weight"))
-    texts = sets.join(central, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-    texts = saved(rows.select("key", "text").join(texts, "key").select("node", "text").dropDuplicates(["node"]))
 
-    # Each text against the most central text of its n-grams, the one it shares most of them with.
+    # All pairs of texts with a common rare n-gram, each text against the most central one that shares most
+    # of its n-grams, and against one of those with the same combination of frequent n-grams.
+    rare = index.where(F.col("df") <= RARE)
+    pairs = _side(rare, "a").join(_side(rare, "b"), "token").where("node_a < node_b").drop("token")
+    central = index.groupBy("node").agg((F.sum("df") / F.first("n")).alias("weight"))
     weighted = index.join(central, "node")
     centre = weighted.groupBy("token").agg(F.max(F.struct("weight", "node", "n")).alias("hub"))
     nearest = weighted.join(centre, "token").where("node <> hub.node").groupBy("node", "n", "hub").agg(
         F.count("*").alias("common")).groupBy("node", "n").agg(F.max(F.struct("common", "hub")).alias("best"))
-    first = _links(_fitting(nearest.select(F.col("node").alias("node_a"), F.col("n").alias("n_a"),
-                                           F.col("best.hub.node").alias("node_b"), F.col("best.hub.n").alias("n_b"))), texts)
-    groups = components(first)
-
-    # Then all texts with a common rare n-gram, and groups with a common combination of frequent ones.
-    placed = _placed(index, groups)
-    rare = placed.where(F.col("df") <= RARE)
-    pairs = _side(rare, "a").join(_side(rare, "b"), "token").where("node_a < node_b and component_a <> component_b")
     following = F.lead("token").over(Window.partitionBy("node").orderBy("token"))
-    combined = placed.where(F.col("df") > RARE).withColumn("token", F.xxhash64("token", following))
+    combined = index.where(F.col("df") > RARE).withColumn("token", F.xxhash64("token", following))
     through = combined.groupBy("token").agg(F.min(F.struct(
-        F.xxhash64("token", "node").alias("draw"), "node", "n", "component")).alias("hub")).select("token", "hub.*")
-    pairs = pairs.union(_side(combined, "a").join(_side(through, "b"), "token").where("component_a <> component_b"))
-    second = _links(_fitting(pairs), texts)
-    groups = components(first.union(second))
+        F.xxhash64("token", "node").alias("draw"), "node", "n")).alias("hub")).select("token", "hub.*")
+    pairs = pairs.union(nearest.select("node", "n", "best.hub.node", "best.hub.n")).union(
+        _side(combined, "a").join(_side(through, "b"), "token").drop("token"))
+    pairs = saved(_alike(_fitting(pairs), sets))
 
-    # Last, texts made of frequent n-grams that are still apart from the largest group around them.
     frequent = index.where(F.col("df") > RARE).withColumn("place", F.row_number().over(
         Window.partitionBy("node").orderBy("token"))).withColumn("f", F.count("*").over(Window.partitionBy("node")))
     frequent = frequent.where(F.col("place") <= SKETCH).where(
         F.col("f") >= LEAST_COMMON * (100 - PERCENT) / 100 * F.col("n"))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(frequent.select("node")).distinct()
+    texts = sets.join(needed, "node").groupBy("node").agg(F.min("key").alias("key"))
+    texts = saved(rows.select("key", "text").join(texts, "key").select("node", "text"))
+    first = _links(pairs, texts)
+    groups = components(first)
+
+    # Last, texts made of frequent n-grams that are still apart from the largest group around them.
     placed = _placed(frequent, groups)
     largest = placed.groupBy("token", "component").agg(F.count("*").alias("c")).groupBy("token").agg(
         F.max(F.struct("c", "component")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
@@ -165,8 +171,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = _side(placed.where("component <> main"), "a").join(_side(placed, "b"), "token").where(
         "component_a <> component_b").groupBy("node_a", "n_a", "node_b", "n_b").agg(F.count("*").alias("common"))
     expected = F.least(F.lit(SKETCH), (100 - PERCENT) / 100 * F.least("n_a", "n_b"))
-    third = _links(_fitting(pairs.where(F.col("common") >= LEAST_COMMON * expected)), texts)
-    groups = components(first.union(second).union(third)).withColumnRenamed("id", "node")
+    second = _links(_fitting(pairs.where(F.col("common") >= LEAST_COMMON * expected)), texts)
+    groups = components(first.union(second)).withColumnRenamed("id", "node")
 
     linked = saved(sets.select("id", "n", "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node")))
