@@ -154,7 +154,8 @@ def by_suffix(texts: DataFrame, open_pieces: DataFrame, how: Windows) -> DataFra
         _cut(how.length), "anchor long, key long, start long, n int, known boolean, content binary")
     few = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _sorted_shares(how.length), "key long, start long, end long")
-    return few.union(by_window(texts, open_pieces.where(F.col("kinds") > MOST_KINDS), how))
+    many = open_pieces.where(F.col("kinds") > MOST_KINDS)
+    return few if many.isEmpty() else few.union(by_window(texts, many, how))
 
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
