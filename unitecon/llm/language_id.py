@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitecon.llm.arrays import SpanHash, mixed, row_groups, text_bytes
+from unitecon.llm.arrays import BLOCK, SpanHash, mixed, row_groups, text_bytes
 
 ORDER = 4
 # Labelled documents per language that a model is fitted on, on average; one in five calibrates.
@@ -200,7 +200,7 @@ def _classify(models: Models):
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             best, score, least, letters = [], [], [], []
-            for a, b in row_groups(offsets):
+            for a, b in row_groups(offsets, BLOCK // 2):
                 bits, size = models.text_bits(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
                 pick = bits.argmin(1)
                 low = bits[np.arange(len(bits)), pick]
