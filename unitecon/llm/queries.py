@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.llm import (
@@ -37,9 +37,13 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, counts of each kind of credential and their spans."""
     found = secrets.find_secrets(_table(spark, source_dir, "documents"))
-    listed = lambda spans: F.array_join(F.transform(
-        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "entropy")), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
