@@ -17,10 +17,10 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # Bits per character that the best window needs: strings of hexadecimal digits, and others.
 HEX_BITS, OTHER_BITS = 3.0, 3.7
-# Strings that are no secrets however random they look: without digits or without letters, words and
-# numbers joined by separators, UUIDs, placeholders.
-ALLOWED = (r"^[^0-9]*$|^[^A-Za-z]*$|^([A-Za-z]*|[0-9]*)([/_=+-]+([A-Za-z]*|[0-9]*))*$"
-           r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|placeholder|x{6,})")
+# Keys mix letters and digits; words and numbers joined by separators never have them side by side.
+MIXED = "[A-Za-z][0-9]|[0-9][A-Za-z]"
+# Strings that are no secrets however random they look: UUIDs and placeholders.
+ALLOWED = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|placeholder|x{6,})"
 
 _SPAN = "struct<start:int,rank:int,kind:string,end:int,match:string>"
 
@@ -78,7 +78,7 @@ def best_window_bits(text: Column) -> Column:
 
 def _looks_random(match: Column) -> Column:
     needed = F.when(match.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(OTHER_BITS)
-    return F.when(match.rlike(ALLOWED), False).otherwise(best_window_bits(match) >= needed)
+    return F.when(~match.rlike(MIXED) | match.rlike(ALLOWED), False).otherwise(best_window_bits(match) >= needed)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
