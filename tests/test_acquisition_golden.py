@@ -99,6 +99,21 @@ def test_monthly_summary(allocated):
     assert approx["deal_cost_median"] == pytest.approx(4000.0)
 
 
+def test_segments_keep_a_null_channel(spark):
+    statement = spark.createDataFrame(
+        [("a", MONTH, 18, "Cost", 1.5, True), ("b", MONTH, 18, "Cost", None, True), ("c", MONTH, 18, "Cost", None, True),
+         ("a", MONTH, 20, "Label only", None, False)],
+        "original_merchant_id string, activation_month date, metric_index int, metric_label string, "
+        "metric_value double, is_defined boolean")
+    dimension = spark.createDataFrame(
+        [("a", "SMB", None, "BDR"), ("b", "SMB", None, "BDR"), ("c", "smb", None, "BDR")],
+        "original_merchant_id string, approved_vertical string, sales_channel string, lead_source string")
+    rows = {r["approved_vertical"]: r for r in acquisition.cac_statement_by_segment(statement, dimension).collect()}
+    assert len(rows) == 2 and rows["SMB"]["sales_channel"] is None
+    assert (rows["SMB"]["merchant_count"], rows["SMB"]["valued_count"], rows["SMB"]["metric_total"]) == (2, 1, 1.5)
+    assert (rows["smb"]["merchant_count"], rows["smb"]["valued_count"], rows["smb"]["metric_total"]) == (1, 0, None)
+
+
 def test_reconciliation_and_zero_headcount(spark, allocated):
     rows = by_id(acquisition.allocation_reconciliation(allocated))
     assert rows["m1"]["bdr_count_check"] == 0

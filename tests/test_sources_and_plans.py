@@ -81,10 +81,22 @@ def test_source_scan_checks_every_part_file(spark, scratch_dir):
         source_jobs.source_scan(spark, scratch_dir)
 
 
-@pytest.mark.parametrize("job", [implementation_jobs.merchant_implementation_cost,
-                                 implementation_jobs.merchant_implementation_cost_untagged])
-def test_the_ledger_is_read_once(spark, job):
-    df = job(spark, scale_dir("sf0.001"))
+def ledger_scans(df):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    assert sum("FileScan" in line and "gl_lines" in line for line in plan.splitlines()) == 1
+    return sum("FileScan" in line and "gl_lines" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("job", [implementation_jobs.merchant_implementation_cost,
+                                 implementation_jobs.merchant_implementation_cost_untagged,
+                                 acquisition_jobs.cac_monthly_summary,
+                                 acquisition_jobs.cac_monthly_summary_approx,
+                                 ledger_jobs.ledger_control_totals])
+def test_the_ledger_is_read_once(spark, job):
+    assert ledger_scans(job(spark, scale_dir("sf0.001"))) == 1
+
+
+@pytest.mark.parametrize("job", [acquisition_jobs.merchant_cac_statement, acquisition_jobs.cac_metric_totals,
+                                 acquisition_jobs.cac_statement_by_segment])
+def test_reports_with_a_shared_summary_do_not_read_the_ledger_again(spark, job):
+    assert ledger_scans(job(spark, scale_dir("sf0.001"))) == 0

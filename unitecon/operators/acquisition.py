@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from unitecon.config import Config
 from unitecon.functions import div0, exact_sum
-from unitecon.functions.aggregates import exact_median_by
+from unitecon.functions.aggregates import median_of_counted, with_middle
 from unitecon.operators.calendar import METRIC_LABELS
 
 SEGMENT_KEYS = ("activation_month", "approved_vertical", "sales_channel", "lead_source")
@@ -75,7 +75,7 @@ def allocated_cohort(cohort: DataFrame, totals: DataFrame, pools: DataFrame, hea
              .join(productive.select("base_month", "bdr_productive"), "base_month")
              .withColumnRenamed("base_month", "_head_month"))
     rows = (cohort.select(*SEGMENT_KEYS, "original_merchant_id", "activated_arr")
-            .join(denominators, list(SEGMENT_KEYS), "left")
+            .join(F.broadcast(denominators), list(SEGMENT_KEYS), "left")
             .join(F.broadcast(month_pools), F.col("activation_month") == F.col("_pool_month"), "left")
             .join(F.broadcast(heads), F.col("activation_month") == F.col("_head_month"), "left"))
     is_bdr = F.col("lead_source") == "BDR"
@@ -115,10 +115,14 @@ def referral_cost_allocation(allocated: DataFrame) -> DataFrame:
                             "referral_cost")
 
 
-def allocation_reconciliation(allocated: DataFrame) -> DataFrame:
-    """BDR denominators recomputed from merchant rows, minus the ones the allocation used."""
+def allocation_reconciliation(allocated: DataFrame, cohort: DataFrame | None = None) -> DataFrame:
+    """BDR denominators recomputed from merchant rows, minus the ones the allocation used.
+
+    With ``cohort``, the merchants that were allocated, the recount reads them
+    and need not repeat the allocation's joins.
+    """
     is_bdr = F.col("lead_source") == "BDR"
-    recount = (allocated.groupBy(F.col("activation_month").alias("_month"))
+    recount = ((cohort or allocated).groupBy(F.col("activation_month").alias("_month"))
                .agg(F.sum(F.when(is_bdr, F.lit(1)).otherwise(F.lit(0))).alias("_recount"),
                     F.sum(F.when(is_bdr, F.col("activated_arr")).otherwise(F.lit(0))).alias("_rearr")))
     rows = allocated.join(F.broadcast(recount), F.col("activation_month") == F.col("_month"), "left")
@@ -157,33 +161,36 @@ def merchant_cac_statement(allocated: DataFrame, phases: DataFrame) -> DataFrame
                        index.isin(*DEFINED_METRICS).alias("is_defined"))
 
 
-def _monthly_totals(allocated: DataFrame) -> DataFrame:
-    return allocated.groupBy("activation_month").agg(
+def _monthly_summary(rows: DataFrame, median: F.Column) -> DataFrame:
+    """``rows`` are merchants, or merchants summed by deal cost; the sums are exact either way."""
+    return rows.groupBy("activation_month").agg(
         exact_sum(F.col("referral_cost")).alias("referral_cost_total"),
         F.max("deal_cost").alias("deal_cost_max"),
+        median.alias("deal_cost_median"),
         F.min("deal_cost").alias("deal_cost_min"),
-        exact_sum(F.col("deal_cost")).alias("deal_cost_total"),
+        exact_sum(F.col("deal_cost_sum")).alias("deal_cost_total"),
         exact_sum(F.col("bonus_cost")).alias("bonus_cost_total"),
-        exact_sum(F.col("non_productive_cost")).alias("non_productive_cost_total"))
-
-
-SUMMARY_COLUMNS = ("activation_month", "referral_cost_total", "deal_cost_max", "deal_cost_median",
-                   "deal_cost_min", "deal_cost_total", "bonus_cost_total", "non_productive_cost_total")
+        exact_sum(F.col("non_productive_cost")).alias("non_productive_cost_total"),
+    ).orderBy(F.col("activation_month").desc())
 
 
 def cac_monthly_summary(allocated: DataFrame) -> DataFrame:
     """Per activation month: BDR deal-cost distribution (exact median) and cost totals, newest first."""
-    medians = exact_median_by(allocated, "activation_month", "deal_cost", "deal_cost_median")
-    return (_monthly_totals(allocated).join(medians, "activation_month", "left")
-            .select(*SUMMARY_COLUMNS).orderBy(F.col("activation_month").desc()))
+
+    def total(name: str) -> F.Column:
+        return F.sum(F.col(name).cast("decimal(38,12)"))
+
+    by_cost = allocated.groupBy("activation_month", "deal_cost").agg(
+        F.count("deal_cost").alias("merchants"), total("deal_cost").alias("deal_cost_sum"),
+        *[total(name).alias(name) for name in ("referral_cost", "bonus_cost", "non_productive_cost")])
+    return _monthly_summary(with_middle(by_cost, "activation_month", "deal_cost", "merchants"),
+                            median_of_counted("deal_cost"))
 
 
 def cac_monthly_summary_approx(allocated: DataFrame, accuracy: int = 10000) -> DataFrame:
     """As ``cac_monthly_summary`` with a mergeable-sketch median (rank error ≤ n / accuracy)."""
-    medians = allocated.groupBy("activation_month").agg(
-        F.percentile_approx("deal_cost", 0.5, accuracy).alias("deal_cost_median"))
-    return (_monthly_totals(allocated).join(medians, "activation_month", "left")
-            .select(*SUMMARY_COLUMNS).orderBy(F.col("activation_month").desc()))
+    return _monthly_summary(allocated.withColumn("deal_cost_sum", F.col("deal_cost")),
+                            F.percentile_approx("deal_cost", 0.5, accuracy))
 
 
 def cac_metric_totals(statement: DataFrame) -> DataFrame:
@@ -192,3 +199,16 @@ def cac_metric_totals(statement: DataFrame) -> DataFrame:
             .groupBy("activation_month", "metric_index", "metric_label")
             .agg(F.count("metric_value").alias("merchants_with_value"),
                  exact_sum(F.col("metric_value")).alias("metric_total")))
+
+
+def cac_statement_by_segment(statement: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The statement's defined metrics summed per segment: month, vertical, channel and lead source.
+
+    A NULL channel or vertical is a segment of its own. ``metric_total`` is
+    NULL where no merchant of the segment has a value.
+    """
+    segments = dimension.select("original_merchant_id", "approved_vertical", "sales_channel", "lead_source")
+    return (statement.where(F.col("is_defined")).join(segments, "original_merchant_id")
+            .groupBy(*SEGMENT_KEYS, "metric_index", "metric_label")
+            .agg(F.count(F.lit(1)).alias("merchant_count"), F.count("metric_value").alias("valued_count"),
+                 exact_sum(F.col("metric_value")).alias("metric_total")))

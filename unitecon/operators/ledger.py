@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
@@ -71,19 +71,25 @@ MONTHLY_KEYS = (
 )
 
 
-def ledger_scope(gl_lines: DataFrame, pnl: DataFrame, cfg: Config) -> DataFrame:
-    """Ledger lines inside unit-economics scope with their P&L mapping attached."""
-    lines = gl_lines.where(
-        (F.col("amount") != 0)
-        & ~F.col("account_number").startswith(cfg.excluded_account_prefix)
-        & ~in_list("coalesce(class_name, 'na')", cfg.excluded_classes))
-    mapping = pnl.where(
+def _line_in_scope(cfg: Config) -> F.Column:
+    return ((F.col("amount") != 0)
+            & ~F.col("account_number").startswith(cfg.excluded_account_prefix)
+            & ~in_list("coalesce(class_name, 'na')", cfg.excluded_classes))
+
+
+def _mapping_in_scope(pnl: DataFrame) -> DataFrame:
+    return pnl.where(
         (F.col("ebitda_presentation") == "EBITDA")
         & (F.col("net_revenue_presentation") == "Net Revenue")
         & (F.col("pnl_l2") != "G&A")
         & (F.col("pnl_l3") != "Severance")
     ).select("account_department_id", "pnl_l1", "pnl_l2", "pnl_l3", "sub_function", "cac_class")
-    return lines.join(mapping, "account_department_id", "inner").select(*SCOPE_COLUMNS)
+
+
+def ledger_scope(gl_lines: DataFrame, pnl: DataFrame, cfg: Config) -> DataFrame:
+    """Ledger lines inside unit-economics scope with their P&L mapping attached."""
+    return (gl_lines.where(_line_in_scope(cfg))
+            .join(_mapping_in_scope(pnl), "account_department_id", "inner").select(*SCOPE_COLUMNS))
 
 
 def merchant_id_expr() -> F.Column:
@@ -238,16 +244,31 @@ def spend_review_sub_functions(lines: DataFrame, month: dt.date) -> DataFrame:
             .select("sub_function").distinct())
 
 
-def ledger_control_totals(gl_lines: DataFrame, scope: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Per period: raw lines and amount, scoped lines and amount, monthly-summary amount."""
+def ledger_control_totals(gl_lines: DataFrame, pnl: DataFrame, cfg: Config) -> DataFrame:
+    """Per period: raw lines and amount, scoped lines and amount, monthly-summary amount.
+
+    One pass over the ledger: every line is kept, lines in scope are labelled,
+    and all are summed over the monthly keys before the totals per period. A
+    line whose department has several mappings counts once as a raw line.
+    """
+    order = Window.partitionBy("account_department_id").orderBy("pnl_l1", "pnl_l2", "pnl_l3")
+    mapping = (_mapping_in_scope(pnl).withColumn("_mapping", F.row_number().over(order))
+               .withColumnRenamed("account_department_id", "_mapped_id"))
+    lines = (gl_lines.withColumn("_mapped_id", F.when(_line_in_scope(cfg), F.col("account_department_id")))
+             .join(mapping, "_mapped_id", "left"))
+    scoped, raw = F.col("_mapping").isNotNull(), F.coalesce("_mapping", F.lit(1)) == 1
+    labels = {"merchant_id": merchant_id_expr(), "cac_treatment": cac_treatment_expr(),
+              "unit_economics_l3": cost_category_expr(cfg), "department_number": F.col("department_number")}
+    monthly = (lines.withColumns({"_scoped": scoped, "_raw": raw})
+               .withColumns({name: F.when(F.col("_scoped"), label) for name, label in labels.items()})
+               .groupBy(*MONTHLY_KEYS, "_scoped")
+               .agg(F.count_if("_raw").alias("raw_lines"), cond_sum(F.col("_raw"), F.col("amount")).alias("raw_amount"),
+                    F.count_if("_scoped").alias("scoped_lines"),
+                    cond_sum(F.col("_scoped"), F.col("amount")).alias("scoped_amount"))
+               .withColumn("monthly_amount", F.col("scoped_amount").cast(SUM_TYPE)))
     zero = F.lit(0).cast(SUM_TYPE)
-    raw = gl_lines.groupBy("period").agg(F.count(F.lit(1)).alias("raw_lines"),
-                                         F.sum("amount").cast(SUM_TYPE).alias("raw_amount"))
-    scoped = scope.groupBy("period").agg(F.count(F.lit(1)).alias("scoped_lines"),
-                                         F.sum("amount").cast(SUM_TYPE).alias("scoped_amount"))
-    summary = monthly.groupBy("period").agg(F.sum("amount").cast(SUM_TYPE).alias("monthly_amount"))
-    return (raw.join(scoped, "period", "left").join(summary, "period", "left")
-            .select("period", "raw_lines", "raw_amount",
-                    F.coalesce("scoped_lines", F.lit(0).cast("bigint")).alias("scoped_lines"),
-                    F.coalesce("scoped_amount", zero).alias("scoped_amount"),
-                    F.coalesce("monthly_amount", zero).alias("monthly_amount")))
+    return monthly.groupBy("period").agg(
+        F.sum("raw_lines").alias("raw_lines"), F.sum("raw_amount").cast(SUM_TYPE).alias("raw_amount"),
+        F.sum("scoped_lines").alias("scoped_lines"),
+        F.coalesce(F.sum("scoped_amount").cast(SUM_TYPE), zero).alias("scoped_amount"),
+        F.coalesce(F.sum("monthly_amount").cast(SUM_TYPE), zero).alias("monthly_amount"))

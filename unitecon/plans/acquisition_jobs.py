@@ -38,7 +38,8 @@ def referral_cost_allocation(spark: SparkSession, source_dir: str, cfg: Config |
 
 def allocation_reconciliation(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
     """BDR denominators checked against counts recomputed from merchant rows."""
-    return acquisition.allocation_reconciliation(Run(spark, source_dir, cfg).allocated)
+    run = Run(spark, source_dir, cfg)
+    return acquisition.allocation_reconciliation(run.allocated, run.acquisition_cohort)
 
 
 def merchant_cac_statement(spark: SparkSession, source_dir: str, cfg: Config | None = None,
@@ -48,7 +49,7 @@ def merchant_cac_statement(spark: SparkSession, source_dir: str, cfg: Config | N
     With ``output_path`` the statement is also written there as Parquet
     partitioned by activation month and read back.
     """
-    run = Run(spark, source_dir, cfg, reuse=("dimension",))
+    run = Run(spark, source_dir, cfg, reuse=("ledger_monthly", "dimension"))
     statement = acquisition.merchant_cac_statement(run.allocated, run.revenue_phases)
     if output_path is None:
         return statement
@@ -126,5 +127,12 @@ def merchant_hardware_cogs_phases(spark: SparkSession, source_dir: str, cfg: Con
 
 def cac_metric_totals(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
     """Statement totals per activation month and defined metric, to reconcile with the pools."""
-    run = Run(spark, source_dir, cfg, reuse=("dimension",))
+    run = Run(spark, source_dir, cfg, reuse=("ledger_monthly", "dimension"))
     return acquisition.cac_metric_totals(acquisition.merchant_cac_statement(run.allocated, run.revenue_phases))
+
+
+def cac_statement_by_segment(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Statement totals per activation month, vertical, channel, lead source and defined metric."""
+    run = Run(spark, source_dir, cfg, reuse=("ledger_monthly", "dimension"))
+    statement = acquisition.merchant_cac_statement(run.allocated, run.revenue_phases)
+    return acquisition.cac_statement_by_segment(statement, run.dimension)

@@ -26,7 +26,7 @@ from unitecon.operators import (
     revenue,
     workforce,
 )
-from unitecon.session import shared_dir
+from unitecon.session import remove_at_exit, shared_dir
 from unitecon.sources import Sources
 
 
@@ -60,11 +60,12 @@ class Run:
 
         Parquet, unlike a row checkpoint, lets each consumer read only its
         columns and push its filters into the scan. Every run writes to a new
-        folder, so nothing is overwritten.
+        folder, which goes when the application ends.
         """
         if name not in self.reuse:
             return df
         path = os.path.join(shared_dir(self.spark), "materialized", f"{name}-{uuid.uuid4().hex}")
+        remove_at_exit(self.spark, path)
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -87,4 +87,4 @@ def spend_review_sub_functions(spark: SparkSession, source_dir: str, cfg: Config
 def ledger_control_totals(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
     """Per period: raw, scoped and summarised ledger totals."""
     run = Run(spark, source_dir, cfg)
-    return ledger.ledger_control_totals(run.src.gl_lines, run.ledger_scope, run.ledger_monthly)
+    return ledger.ledger_control_totals(run.src.gl_lines, run.src.pnl_account_departments, run.cfg)

@@ -54,3 +54,12 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running persistent jobs")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="unitecon-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove ``path``, a new folder of this run, when the application ends."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder.getParent())
+    files.deleteOnExit(folder)
