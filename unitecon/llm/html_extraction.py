@@ -214,8 +214,10 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     sizes = pages.groupBy("host").agg(F.count("*").alias("total"))
     trees = pages.select("host", "html").mapInArrow(
         _trees, "host string, page_hash long, paths array<string>, hashes array<long>, lengths array<long>")
-    votes = trees.join(sizes, "host").withColumn("part", F.pmod("page_hash", F.ceil(F.col("total") / GROUP))).groupBy(
-        "host", "part").applyInPandas(_aligned, "host string, path string, pages long, length long, aligned long, equal long")
+    # One key for host and part: with two, Spark would keep the join's partitioning by host and not spread the parts.
+    part = F.concat_ws(" ", F.pmod("page_hash", F.ceil(F.col("total") / GROUP)), "host")
+    votes = trees.join(sizes, "host").withColumn("part", part).groupBy("part").applyInPandas(
+        _aligned, "host string, path string, pages long, length long, aligned long, equal long")
     nodes = votes.groupBy("host", "path").agg(*(F.sum(c).alias(c) for c in ("pages", "length", "aligned", "equal")))
     constant = (F.col("aligned") >= LEAST_ALIGNED) & (F.col("equal") >= CONSTANT * F.col("aligned"))
     return nodes.join(sizes, "host").where("50 * pages >= total").groupBy("host").agg(F.collect_list(F.struct(
