@@ -57,9 +57,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have the file system remove ``path``, a new folder of this run, when the application ends."""
+    """Have the file system remove ``path``, an existing folder that this run made, when the application ends."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files.mkdirs(folder.getParent())
-    files.deleteOnExit(folder)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
