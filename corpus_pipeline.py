@@ -19,14 +19,23 @@ from unitecon.llm.language_id import fit_languages, identify_language
 from unitecon.llm.mixing import mix_sources
 from unitecon.llm.ngram_join import near_duplicates
 from unitecon.llm.packing import pack_documents
-from unitecon.session import shared_dir
+from unitecon.session import remove_at_exit, shared_dir
 
 ROW = "corpus_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a key that also tells repeated ids apart, ordered like ``doc_id``."""
-    return docs.withColumn(ROW, F.struct("doc_id", F.monotonically_increasing_id().alias("row")))
+    """Documents with a key that also tells repeated ids apart, ordered like ``doc_id``.
+
+    They are written once and read from there: row numbers follow how a scan is split, so two scans of
+    ``docs`` could give one number to different documents.
+    """
+    spark = docs.sparkSession
+    path = os.path.join(shared_dir(spark), "materialized", f"numbered-{uuid.uuid4().hex}")
+    numbered = docs.withColumn(ROW, F.struct("doc_id", F.monotonically_increasing_id().alias("row")))
+    numbered.write.parquet(path)
+    remove_at_exit(spark, path)
+    return spark.read.schema(numbered.schema).parquet(path)
 
 
 def _keep(numbered: DataFrame, chosen: DataFrame) -> DataFrame:
