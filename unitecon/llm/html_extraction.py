@@ -3,7 +3,7 @@
 Pages of one host share a template. Their element trees are aligned pairwise by simple tree matching:
 nodes whose text is the same in aligned pages belong to the template, nodes whose text varies are
 slots. The host's wrapper is the element that holds the varying text, without the constant nodes
-inside it. Elements that are never part of an article, such as menus and forms, are left out
+inside it. Ids and classes that name single pages are no part of the template. Elements that are never part of an article, such as menus and forms, are left out
 everywhere.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unitecon.llm.graph import saved
+
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
                    r"""|<[/a-zA-Z!?][^>]*+(?:>|\Z)""", re.DOTALL)
 CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -38,6 +40,8 @@ NOT_ARTICLE_WORD = re.compile(
 # Tags that end an open element of the same group when they begin.
 ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 GROUP = 200
+# Names and paths on fewer than one in so many pages are no part of a template.
+USUAL = 50
 # Share of the text that a container needs to be the content's only home.
 MOST = 0.8
 # A node is constant when so many alignments saw it and this share of them found the same text.
@@ -146,6 +150,15 @@ def simple_tree_matching(one: dict, other: dict) -> tuple[int, list[tuple[str, .
     return rows[-1][-1][0], paths
 
 
+def _labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many pages of each host have each element name."""
+    for batch in batches:
+        counts = Counter((host, label) for host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                         for label in {x for path, _, _ in text_blocks(html or "") for x in path if "." in x})
+        yield pa.record_batch([pa.array([h for h, _ in counts], pa.string()), pa.array([x for _, x in counts], pa.string()),
+                               pa.array(counts.values(), pa.int64())], names=["host", "label", "pages"])
+
+
 def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         trees = [page_tree(text_blocks(html or "")) for html in batch.column(1).to_pylist()]
@@ -158,24 +171,35 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _aligned(rows: pd.DataFrame) -> pd.DataFrame:
-    """Compare each page of a group with the next; per path, how often it was aligned and was equal."""
-    pages = [{tuple(p.split("\t")): (h, n) for p, h, n in zip(*row, strict=True)} for row in
-             rows.sort_values("page_hash")[["paths", "hashes", "lengths"]].itertuples(index=False)]
+    """Compare each page of a group with the next; per path, how often it was aligned and was equal.
+
+    Text on paths that few pages have counts as ``loose`` text of the nearest element that more pages have.
+    """
+    pages = []
+    for row in rows.sort_values("page_hash")[["paths", "hashes", "lengths"]].itertuples(index=False):
+        page: dict = {}
+        for p, h, n in zip(*row, strict=True):
+            known, length = page.get(path := tuple(p.split("\t")) if p else (), (0, 0))
+            page[path] = (hash((known, h)), length + n)
+        pages.append(page)
+    seen = Counter(x for page in pages for x in {path[:i] for path in page for i in range(len(path) + 1)})
     counts: dict = defaultdict(lambda: [0, 0, 0, 0])
     for page in pages:
         for path, (_, length) in page.items():
-            counts[path][0] += 1
-            counts[path][1] += length
+            home = path
+            while USUAL * seen[home] < len(pages):
+                home = home[:-1]
+            counts[home][0 if home == path else 1] += length
     for page, after in zip(pages, pages[1:], strict=False):
         equal = {path for path, text in page.items() if after.get(path) == text}
         if 2 * sum(page[path][1] for path in equal) > sum(n for _, n in page.values()):
             continue  # copies of one page say nothing about its template
         for path in simple_tree_matching(_nested(page), _nested(after))[1]:
-            if path in page and path in after:
+            if path in page and path in after and USUAL * seen[path] >= len(pages):
                 counts[path][2] += 1
                 counts[path][3] += path in equal
     return pd.DataFrame([(rows.host.iloc[0], "\t".join(p), *c) for p, c in counts.items()],
-                        columns=["host", "path", "pages", "length", "aligned", "equal"])
+                        columns=["host", "path", "length", "loose", "aligned", "equal"])
 
 
 def content_root(lengths: dict[tuple[str, ...], float]) -> tuple[str, ...]:
@@ -197,7 +221,8 @@ def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         roots, constants = [], []
         for paths in batch.column(1).to_pylist():
-            varying = {tuple(p["path"].split("\t")): p["length"] for p in paths if not p["constant"]}
+            varying = {tuple(p["path"].split("\t")) if p["path"] else (): p["loose"] + (0 if p["constant"] else p["length"])
+                       for p in paths if p["loose"] or not p["constant"]}
             roots.append("\t".join(content_root(varying)))
             constants.append([p["path"] for p in paths if p["constant"]])
         yield pa.record_batch([batch.column(0), pa.array(roots, pa.string()), pa.array(constants, pa.list_(pa.string()))],
@@ -205,29 +230,39 @@ def _wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, root, constant`` from ``host, html``: the content element and constant paths of each host.
+    """``host, root, constant, names`` from ``host, html``: content element, constant paths and element names.
 
     All pages of a host take part, in groups of about ``GROUP`` whose votes are added up, so a host with
-    most pages is spread over tasks. Paths on fewer than one in 50 pages are left out, which bounds a
-    wrapper by the size of its pages.
+    most pages is spread over tasks. An id or class that only one page has, or fewer than one in ``USUAL``,
+    is left out of the paths. This bounds a wrapper by the size of its pages.
     """
     sizes = pages.groupBy("host").agg(F.count("*").alias("total"))
+    labels = pages.select("host", "html").mapInArrow(_labels, "host string, label string, pages long").groupBy(
+        "host", "label").agg(F.sum("pages").alias("pages"))
+    names = labels.join(sizes, "host").where(f"{USUAL} * pages >= total and (pages > 1 or total = 1)").groupBy(
+        "host").agg(F.collect_list("label").alias("names"))
+    hosts = saved(sizes.join(names, "host", "left").withColumn("names", F.coalesce("names", F.array().cast("array<string>"))))
     trees = pages.select("host", "html").mapInArrow(
         _trees, "host string, page_hash long, paths array<string>, hashes array<long>, lengths array<long>")
     # One key for host and part: with two, Spark would keep the join's partitioning by host and not spread the parts.
     part = F.concat_ws(" ", F.pmod("page_hash", F.ceil(F.col("total") / GROUP)), "host")
-    votes = trees.join(sizes, "host").withColumn("part", part).groupBy("part").applyInPandas(
-        _aligned, "host string, path string, pages long, length long, aligned long, equal long")
-    nodes = votes.groupBy("host", "path").agg(*(F.sum(c).alias(c) for c in ("pages", "length", "aligned", "equal")))
+    steady = F.transform("paths", lambda path: F.array_join(F.transform(F.split(path, "\t"), lambda x: F.when(
+        F.array_contains("names", x), x).otherwise(F.substring_index(x, ".", 1))), "\t"))
+    votes = trees.join(hosts, "host").select("host", "page_hash", steady.alias("paths"), "hashes", "lengths", part.alias(
+        "part")).groupBy("part").applyInPandas(
+        _aligned, "host string, path string, length long, loose long, aligned long, equal long")
+    nodes = votes.groupBy("host", "path").agg(*(F.sum(c).alias(c) for c in ("length", "loose", "aligned", "equal")))
     constant = (F.col("aligned") >= LEAST_ALIGNED) & (F.col("equal") >= CONSTANT * F.col("aligned"))
-    return nodes.join(sizes, "host").where("50 * pages >= total").groupBy("host").agg(F.collect_list(F.struct(
-        "path", "length", constant.alias("constant"))).alias("paths")).mapInArrow(
-        _wrappers, "host string, root string, constant array<string>")
+    return nodes.groupBy("host").agg(F.collect_list(F.struct(
+        "path", "length", "loose", constant.alias("constant"))).alias("paths")).mapInArrow(
+        _wrappers, "host string, root string, constant array<string>").join(hosts.select("host", "names"), "host")
 
 
-def main_text(html: str, root: tuple[str, ...] = (), constant: frozenset[tuple[str, ...]] = frozenset()) -> str:
+def main_text(html: str, root: tuple[str, ...] = (), constant: frozenset[tuple[str, ...]] = frozenset(),
+              names: frozenset[str] = frozenset()) -> str:
     """Text blocks of a page inside ``root``, one per line; a page without that element uses its own."""
-    blocks = list(text_blocks(html))
+    blocks = [(tuple(x if x in names else x.split(".")[0] for x in path), text, links)
+              for path, text, links in text_blocks(html)]
     inside = [b for b in blocks if b[0][: len(root)] == root]
     if not inside:
         own = content_root({path: n for path, (_, n) in page_tree(blocks).items()})
@@ -238,8 +273,8 @@ def main_text(html: str, root: tuple[str, ...] = (), constant: frozenset[tuple[s
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [main_text(html or "", tuple(root.split("\t")) if root else (),
-                           frozenset(tuple(p.split("\t")) for p in constant or ()))
-                 for html, root, constant in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True)]
+                           frozenset(tuple(p.split("\t")) if p else () for p in constant or ()), frozenset(names or ()))
+                 for html, root, constant, names in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4, 5)), strict=True)]
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["id", "url", "text"])
 
 
@@ -256,5 +291,5 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
                         F.lower(F.coalesce(F.try_parse_url(F.col(url_col), F.lit("HOST")), F.lit(""))).alias("host"))
     wrappers = induce_wrappers(rows)
     kinds = [pages.schema[c].dataType.simpleString() for c in (id_col, url_col)]
-    return rows.join(wrappers, "host", "left").select("id", "url", "html", "root", "constant").mapInArrow(
+    return rows.join(wrappers, "host", "left").select("id", "url", "html", "root", "constant", "names").mapInArrow(
         _extract, f"id {kinds[0]}, url {kinds[1]}, text string").withColumnsRenamed({"id": id_col, "url": url_col})
