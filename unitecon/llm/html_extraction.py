@@ -2,8 +2,8 @@
 
 Pages of one host share a template. Their element trees are aligned pairwise by simple tree matching:
 nodes whose text is the same in aligned pages belong to the template, nodes whose text varies are
-slots. The host's wrapper is the element that holds the varying text, without the constant nodes
-inside it. Ids and classes that name single pages are no part of the template. Elements that are never part of an article, such as menus and forms, are left out
+slots. The host's wrapper is the element that holds most of the varying text, without the constant
+nodes, and the varying text around it where no element marks the article. Ids and classes that name single pages are no part of the template. Elements that are never part of an article, such as menus and forms, are left out
 everywhere.
 """
 
@@ -260,14 +260,18 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str, root: tuple[str, ...] = (), constant: frozenset[tuple[str, ...]] = frozenset(),
               names: frozenset[str] = frozenset()) -> str:
-    """Text blocks of a page inside ``root``, one per line; a page without that element uses its own."""
+    """Text blocks of a page's article, one per line; a page without the element ``root`` uses its own.
+
+    An ``article`` or ``main`` element holds the whole article. Around any other root, the headline and all
+    blocks that are not mostly links belong to it too.
+    """
     blocks = [(tuple(x if x in names else x.split(".")[0] for x in path), text, links)
               for path, text, links in text_blocks(html)]
-    inside = [b for b in blocks if b[0][: len(root)] == root]
-    if not inside:
-        own = content_root({path: n for path, (_, n) in page_tree(blocks).items()})
-        inside = [b for b in blocks if b[0][: len(own)] == own]
-    return "\n".join(text for path, text, _ in inside if path not in constant)
+    if not any(path[: len(root)] == root for path, _, _ in blocks):
+        root = content_root({path: n for path, (_, n) in page_tree(blocks).items()})
+    whole = bool(root) and root[-1].split(".")[0] in ("article", "main")
+    return "\n".join(text for path, text, links in blocks if path not in constant and (
+        path[: len(root)] == root or not whole and (2 * links <= len(text) or any(x.split(".")[0] == "h1" for x in path))))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
