@@ -26,7 +26,8 @@ def byte_level_encoding(vocabulary: str):
     """An encoder for a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
 
     Such files write each byte as a printable character: itself where it is one, else the next
-    character from U+0100 on. Ids follow the order of merges, so they serve as ranks.
+    character from U+0100 on. Ids follow the order of merges, so they serve as ranks. Added tokens are
+    kept apart: where a text holds one, it becomes that single id.
     """
     import tiktoken
 
@@ -35,10 +36,10 @@ def byte_level_encoding(vocabulary: str):
     byte_of = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(other)}
     with open(vocabulary, encoding="utf-8") as file:
         model = json.load(file)
-    special = {token["content"] for token in model.get("added_tokens", ())}
+    special = {token["content"]: token["id"] for token in model.get("added_tokens", ())}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items()
              if token not in special}
-    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
@@ -50,7 +51,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     on demand, ``ids``. Null and empty texts give one piece with ``end_id`` alone.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoding(vocabulary).encode_ordinary
+        encode = functools.partial(byte_level_encoding(vocabulary).encode, allowed_special="all")
         for batch in batches:
             row, piece, start, size, crc, kept = ([] for _ in range(6))
             for i, text in enumerate(batch.column(1).to_pylist()):
