@@ -72,8 +72,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Place of every piece of every document in sequences of 2048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Token ids of every piece of every document, and its place in sequences of 2048 tokens."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

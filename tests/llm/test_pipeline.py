@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -26,3 +27,11 @@ def test_stages_keep_the_chosen_documents_when_rows_change_places(spark):
     assert sorted(r.doc_id for r in near) == list(range(60))
     mixed = corpus_pipeline.mixed_sources(spark, docs, "").collect()
     assert Counter(r.doc_id for r in mixed) == Counter(range(120))
+
+
+def test_packed_sequences_hold_their_tokens(spark):
+    texts = ["a few words", "long text " * 3000, "", None, "a few words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = corpus_pipeline.packed(spark, docs, "").collect()
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
+    assert {r.doc_id for r in rows} == set(range(5)) and max(r.piece for r in rows) > 0

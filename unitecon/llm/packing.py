@@ -8,7 +8,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LENGTH = 2048
 # Documents that are packed together. Each group leaves a few sequences partly filled.
 GROUP = 20_000
+# Bytes of text that are packed together with their token ids, which bounds the memory of a group.
+GROUP_BYTES = 1 << 27
 
 
 @functools.cache
@@ -111,24 +112,27 @@ def pack(pieces: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
     Pieces are dealt at random into ``groups`` that are packed independently, longest first. A
     sequence is filled from offset 0 without gaps. All columns are returned.
     """
-    def one(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "ids_crc32", "id", "piece"], ascending=[False, True, True, True],
-                                ignore_index=True)
+    def one(group: tuple, table: pa.Table) -> pa.Table:
+        rows = table.select(["length", "ids_crc32", "id", "piece"]).to_pandas().sort_values(
+            ["length", "ids_crc32", "id", "piece"], ascending=[False, True, True, True])
         bins, offsets = sum_of_squares_bins(rows["length"].to_numpy(), length)
-        return rows.drop(columns="pack_group").assign(sequence_id=bins * groups + int(group[0]), offset=offsets)
+        return table.drop_columns("pack_group").take(pa.array(rows.index.to_numpy())).append_column(
+            "sequence_id", pa.array(bins * groups + group[0].as_py())).append_column("offset", pa.array(offsets))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("pack_group").applyInPandas(one, f"{schema}, sequence_id long, offset long")
+    return dealt.groupBy("pack_group").applyInArrow(one, f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
                    length: int = LENGTH, with_ids: bool = False) -> DataFrame:
     """Tokenise documents and pack them into as few sequences as the heuristic finds.
 
-    Returns ``token_pieces`` with ``sequence_id`` and ``offset``. Repeated rows and null ids are packed
+    Returns ``token_pieces`` with ``sequence_id`` and ``offset``, and with ``ids`` on demand. Repeated rows and null ids are packed
     like any other; other columns are not read.
     """
-    groups = -(-max(1, docs.count()) // GROUP)
+    size = F.sum(F.octet_length(text_col)) if with_ids else F.lit(0)
+    rows, total = docs.agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    groups = max(1, -(-rows // GROUP), -(-total // GROUP_BYTES))
     return pack(token_pieces(docs, vocabulary, id_col, text_col, length, with_ids=with_ids), groups,
                 length).withColumnRenamed("id", id_col)
