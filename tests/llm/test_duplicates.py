@@ -51,6 +51,14 @@ def test_near_duplicates(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_short_near_duplicates_with_one_common_prefix_member(spark):
+    # Of the five n-grams by which these texts and their longer copies are found, only one is common.
+    words = [[f"w{i}x{k}" for k in range(28)] for i in (1856, 5701, 5911)]
+    texts = [" ".join(w[:size]) for w in words for size in (24, 28)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((20, 16))

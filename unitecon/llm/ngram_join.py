@@ -25,9 +25,10 @@ PERCENT = 80
 # N-grams shared by at most so many texts are rare.
 RARE = 16
 # Candidates are first compared by their first n-grams in hash order. Each of them is common to texts of
-# similarity 0.8 with about that probability, so fewer than a quarter in common rule a link out: for 16
-# that errs once in ten million pairs.
+# similarity 0.8 with about that probability, so fewer than a quarter in common rule a link out: for
+# LONG_PREFIX or more that errs less than once in ten million pairs. Shorter prefixes rule out nothing.
 SKETCH = 16
+LONG_PREFIX = 20
 LEAST_COMMON = 0.25
 
 
@@ -104,8 +105,9 @@ def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     first = sets.groupBy("node").agg(F.first(F.slice("prefix", 1, 2 * SKETCH)).alias("sketch"))
     sides = [first.select(F.col("node").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab"]
     common = F.size(F.array_intersect("sketch_a", "sketch_b"))
+    size = F.least(F.size("sketch_a"), F.size("sketch_b"))
     return pairs.join(sides[0], "a").join(sides[1], "b").where(
-        common >= LEAST_COMMON * F.least(F.size("sketch_a"), F.size("sketch_b"))).select("a", "b")
+        (size < LONG_PREFIX) | (common >= LEAST_COMMON * size)).select("a", "b")
 
 
 def _placed(index: DataFrame, groups: DataFrame) -> DataFrame:
