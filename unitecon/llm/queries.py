@@ -22,6 +22,8 @@ from unitecon.llm import (
     secrets,
     substring_dedup,
     suffix_dedup,
+    token_counts,
+    whitening,
 )
 
 
@@ -95,3 +97,23 @@ def similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, the group of near copies it belongs to."""
     return ngram_join.near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vector and principal component, the vector's whitened coordinate."""
+    vectors = _table(spark, source_dir, "embeddings")
+    fitted = whitening.fit_whitening(vectors)
+    found = whitening.whiten(vectors, fitted)
+    error = whitening.identity_error(found, len(fitted.explained))
+    explained = F.array(*map(F.lit, fitted.explained)).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).cast("double").alias("identity_error"))
+
+
+def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its tokens in a lower-case word vocabulary, and whether they exceed one sequence."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(_table(spark, source_dir, "documents"), vocabulary).withColumn(
+        "over_limit", F.col("n_tokens") > packing.LENGTH)
