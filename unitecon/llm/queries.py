@@ -19,6 +19,7 @@ from unitecon.llm import (
     mixing,
     ngram_join,
     packing,
+    periodic_runs,
     secrets,
     substring_dedup,
     suffix_dedup,
@@ -117,3 +118,12 @@ def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_counts.count_tokens(_table(spark, source_dir, "documents"), vocabulary).withColumn(
         "over_limit", F.col("n_tokens") > packing.LENGTH)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its runs of repeated words, the strongest one, and hashes of all runs and of the text without them."""
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periodic_runs.collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"))
