@@ -56,8 +56,18 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have the file system remove ``path``, an existing folder that this run made, when the application ends."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    system, folder = _file_system(spark, path)
+    system.deleteOnExit(folder)
+
+
+def remove_now(spark: SparkSession, path: str) -> None:
+    """Remove ``path``, a folder that this run made and no longer reads."""
+    system, folder = _file_system(spark, path)
+    system.delete(folder, True)
