@@ -1,12 +1,15 @@
 """Exact and near duplicates and similar vectors against comparing all pairs in memory."""
 
+import os
 import random
 
 import numpy as np
 
 from unitecon.llm.embedding_join import similar_vectors
 from unitecon.llm.exact_dedup import exact_duplicates
+from unitecon.llm.graph import components as linked_components
 from unitecon.llm.ngram_join import near_duplicates
+from unitecon.session import shared_dir
 
 
 def components(size, linked):
@@ -51,6 +54,35 @@ def test_near_duplicates(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_made_of_common_passages(spark):
+    # Nearly all n-grams are frequent here, so only combinations of them find the links.
+    rng = random.Random(8)
+    passages = [[f"p{k}w{i}" for i in range(rng.randint(6, 30))] for k in range(12)]
+    texts = []
+    for _ in range(700):
+        words = [w for k in sorted(rng.sample(range(12), rng.randint(1, 6))) for w in passages[k]]
+        texts.append(words[rng.choice([0, 0, 2, 6]):] + [f"x{rng.random()}" for _ in range(rng.choice([0, 0, 1, 5]))])
+    # A text and a longer copy whose only common rare n-gram is made frequent by 30 short texts.
+    words = [f"v{i}" for i in range(35)]
+    texts += [words[:29], words] + [words[i: i + 5] + [f"y{i}{k}"] for k in range(30) for i in (0, 12, 24)]
+    sets = [{tuple(t[i: i + 5]) for i in range(max(1, len(t) - 4))} for t in texts]
+    group = components(len(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    least = {}
+    for i, g in enumerate(group):
+        least.setdefault(g, i)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == {i: least[g] for i, g in enumerate(group)} and found[701] == 700
+
+
+def test_finished_rounds_leave_no_tables(spark):
+    folder = os.path.join(shared_dir(spark).removeprefix("file:"), "materialized")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    assert {r.component for r in linked_components(links).collect()} == {0}
+    assert len(set(os.listdir(folder)) - before) == 1
+
+
 def test_short_near_duplicates_with_one_common_prefix_member(spark):
     # Of the five n-grams by which these texts and their longer copies are found, only one is common.
     words = [[f"w{i}x{k}" for k in range(28)] for i in (1856, 5701, 5911)]

@@ -1,17 +1,42 @@
-"""Connected components of links between records, computed as Spark joins."""
+"""Intermediate tables in the shared folder, and connected components of links between records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unitecon.session import shared_dir
+from unitecon.session import remove_at_exit, remove_now, shared_dir
+
+
+class Scratch:
+    """Tables that one computation writes to the shared folder to cut their lineage."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = os.path.join(shared_dir(spark), "materialized", uuid.uuid4().hex)
+        self.tables = 0
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back. What is never cleared goes when the application ends."""
+        self.tables += 1
+        path = os.path.join(self.folder, str(self.tables))
+        df.write.parquet(path)
+        if self.tables == 1:
+            remove_at_exit(self.spark, self.folder)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Remove all tables; nothing that is still to run may read them."""
+        if self.tables:
+            remove_now(self.spark, self.folder)
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the cluster's checkpoint folder and cut its lineage there."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """Write ``df`` to the shared folder, to stay until the application ends, and cut its lineage there."""
+    return Scratch(df.sparkSession).save(df)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -22,9 +47,10 @@ def components(links: DataFrame) -> DataFrame:
     id's larger neighbours, then its smaller ones, are linked to the smallest id around it. Long
     chains shrink by a constant factor each time, and the number of links never grows. Each step is
     one grouped minimum, combined before the shuffle, and one join, so an id with very many links
-    is split over tasks.
+    is split over tasks. Each round's links are removed once the next ones are written.
     """
-    edges = saved(_distinct(links.where("a is not null and b is not null")))
+    current = Scratch(links.sparkSession)
+    edges = current.save(_distinct(links.where("a is not null and b is not null")))
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -34,12 +60,14 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"),
                                                                               F.col("m").alias("b")))).alias("e"))
-        after = saved(_distinct(small.select("e.*")))
-        digest = _digest(after)
+        following = Scratch(links.sparkSession)
+        edges = following.save(_distinct(small.select("e.*")))
+        current.clear()
+        current, digest = following, _digest(edges)
         if digest == before:
-            return after.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                after.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
-        edges, before = after, digest
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+        before = digest
 
 
 def _distinct(links: DataFrame) -> DataFrame:

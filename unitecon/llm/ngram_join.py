@@ -1,11 +1,16 @@
 """Link documents whose sets of word n-grams overlap, by prefixes of rare tokens and token combinations.
 
-With a common order of all n-grams, two sets with Jaccard similarity ``s`` share one of their first
-``n - ceil(s * n) + 1`` members. Only n-grams that several texts have in these prefixes matter. Those
-that few texts share are indexed alone and give all their pairs. Frequent ones are combined with the
-next frequent one of the text, and each such group is compared through one of its texts, so a large
-family of near copies costs a few comparisons per text. What such a family leaves unconnected is then
-compared with all of it. Candidates are verified exactly.
+All n-grams have one common order, from rare to frequent. Let a text's prefix be its first
+``n - ceil(0.8 * n) + 1`` n-grams. Two linked texts share an n-gram that lies in both prefixes, so
+
+* if the first one they share is rare, an index of the rare n-grams in each prefix finds them;
+* if it is frequent, they share frequent n-grams only. Prefixes are then extended until the texts must have
+  two neighbouring ones in common: each text has fewer n-grams of its own than there are gaps between the
+  common ones. An index of such pairs finds them.
+
+A group of the index with few texts gives all its pairs. A larger one is compared through hubs, as often
+as it takes until every pair of its texts is connected or compared, so a large family of near copies costs
+a few comparisons per text. Candidates are verified exactly.
 """
 
 from __future__ import annotations
@@ -14,22 +19,27 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitecon.llm.arrays import SpanHash, row_groups, signed, text_bytes, words
-from unitecon.llm.graph import components, saved
+from unitecon.llm.arrays import BLOCK, SpanHash, mixed, row_groups, signed, text_bytes, words
+from unitecon.llm.graph import Scratch, components
 
 SHINGLE = 5
 PERCENT = 80
-# N-grams shared by at most so many texts are rare.
-RARE = 16
-# Candidates are first compared by their first n-grams in hash order. Each of them is common to texts of
-# similarity 0.8 with about that probability, so fewer than a quarter in common rule a link out: for
-# LONG_PREFIX or more that errs less than once in ten million pairs. Shorter prefixes rule out nothing.
-SKETCH = 16
-LONG_PREFIX = 20
-LEAST_COMMON = 0.25
+# Class of an n-gram: whole binary logarithm of the number of texts that hold it. From FREQUENT on it is
+# frequent. Groups of more texts than GROUP are compared through hubs.
+FREQUENT = 4
+GROUP = 16
+# Every task gets the classes of at most so many n-grams, 9 bytes each. Where more of them repeat, the
+# lowest classes count as one. That changes the order, not the result.
+KNOWN = 1 << 18
+# Bytes of text whose n-grams one task counts.
+COUNTED = 1 << 25
+# Documents to compare are broadcast by key up to this number, and joined by shuffle beyond it.
+BROADCAST = 1 << 20
+# N-grams of texts kept for further comparisons of a task.
+REMEMBERED = 1 << 22
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
@@ -49,32 +59,114 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nda
             yield whole[row: row + 1] if b > a else whole[:0], whole[row]
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = text_bytes(batch.column(2))
-        for first, last in row_groups(offsets):
-            block = offsets[first: last + 1]
-            sets = list(shingle_sets(data[block[0]: block[-1]], block - block[0]))
-            sizes = np.array([len(s) for s, _ in sets], dtype=np.int64)
-            kept = [s[: len(s) - -(-PERCENT * len(s) // 100) + 1] for s, _ in sets]
-            ends = np.concatenate([[0], np.cumsum([len(s) for s in kept])]).astype(np.int32)
-            yield pa.record_batch([
-                *(batch.column(i).slice(first, last - first) for i in range(2)),
-                signed(np.array([w for _, w in sets], dtype=np.uint64)), pa.array(sizes),
-                pa.ListArray.from_arrays(pa.array(ends), signed(np.concatenate(kept)))],
-                names=["id", "key", "node", "n", "prefix"])
+def _sets(column: pa.Array, limit: int = BLOCK) -> Iterator[tuple[int, int, list[tuple[np.ndarray, int]]]]:
+    data, offsets = text_bytes(column)
+    for first, last in row_groups(offsets, limit):
+        block = offsets[first: last + 1]
+        yield first, last, list(shingle_sets(data[block[0]: block[-1]], block - block[0]))
+
+
+def _names(shingles: np.ndarray, parts: int) -> np.ndarray:
+    """Short names by which shingles are counted: a part and 32 bits within it."""
+    return (shingles >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | shingles & np.uint64(0xFFFFFFFF)
+
+
+def shingle_classes(texts: DataFrame, scratch: Scratch) -> tuple[int, np.ndarray, np.ndarray]:
+    """Names of the most frequent shingles of all texts in ascending order, and their classes."""
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = total // COUNTED + 1
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, sets in _sets(batch.column(0), COUNTED // 2):
+                names, counts = np.unique(_names(np.concatenate([s for s, _ in sets]), parts), return_counts=True)
+                low, part = names.astype(np.uint32), (names >> np.uint64(32)).astype(np.int64)
+                cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
+                pieces = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)], strict=True)) if len(part) else []
+                yield pa.record_batch([
+                    pa.array(part[cuts]), pa.array([low[a:b].tobytes() for a, b in pieces], pa.binary()),
+                    pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in pieces], pa.binary())],
+                    names=["part", "low", "counts"])
+
+    def total_counts(key: tuple, table: pa.Table) -> pa.Table:
+        low, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32) for c in ("low", "counts"))
+        order = np.argsort(low, kind="stable")
+        low, counts = low[order], counts[order].astype(np.int64)
+        first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+        counts = np.add.reduceat(counts, first)
+        again = counts > 2
+        return pa.table({"name": key[0].as_py() << 32 | low[first][again].astype(np.int64),
+                         "class": np.log2(counts[again]).astype(np.int8)})
+
+    counted = scratch.save(texts.mapInArrow(partial, "part long, low binary, counts binary").groupBy("part").applyInArrow(
+        total_counts, "name long, class byte"))
+    sizes = {r["class"]: r["count"] for r in counted.groupBy("class").count().collect()}
+    least = 64
+    while least > 0 and sum(c for k, c in sizes.items() if k >= least - 1) <= KNOWN:
+        least -= 1
+    known = counted.where(F.col("class") >= least).orderBy("name").toPandas()
+    return parts, known["name"].to_numpy().astype(np.uint64), known["class"].to_numpy().astype(np.int64)
+
+
+def index_entries(sets: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Set number and token of all index entries, and each set's share of frequent shingles in thousandths.
+
+    ``classes`` holds the class of every shingle of the sets, in their order.
+    """
+    n = np.array([len(s) for s in sets], dtype=np.int64)
+    own = np.repeat(np.arange(len(sets)), n)
+    order = np.argsort(own * 64 + classes, kind="stable")
+    shingles, frequent = np.concatenate(sets)[order], classes[order] >= FREQUENT
+    place = np.arange(len(own)) - np.repeat(np.cumsum(n) - n, n)
+    prefix = n - -(-PERCENT * n // 100) + 1
+    count = np.bincount(own[frequent], minlength=len(sets))
+    single = (place < prefix[own]) & ~frequent
+    # A partner has at most n / 0.8 n-grams, so the gaps between its own and this text's suffice here.
+    extended = (n - count < prefix)[own] & frequent & (place < (2 * prefix + n // 4)[own])
+    alone = extended & (n == 1)[own]
+    paired = np.flatnonzero(extended[:-1] & extended[1:] & (own[:-1] == own[1:]))
+    pairs = mixed(shingles[paired] * np.uint64(3) + shingles[paired + 1])
+    kept = single | alone
+    return (np.concatenate([own[kept], own[paired]]), np.concatenate([shingles[kept], pairs]),
+            1000 * count // np.maximum(n, 1))
+
+
+def _indexed(parts: int, known: np.ndarray, classes: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, found in _sets(batch.column(2)):
+                sets, nodes = [s for s, _ in found], np.array([w for _, w in found], dtype=np.uint64)
+                names = _names(np.concatenate(sets), parts)
+                at = np.minimum(np.searchsorted(known, names), max(len(known) - 1, 0))
+                own = np.where(known[at] == names, classes[at], 0) if len(known) else np.zeros(len(names), np.int64)
+                row, token, share = index_entries(sets, own)
+                # Equal texts of a block have equal entries; the first one's will do.
+                _, earliest = np.unique(nodes, return_index=True)
+                kept = np.isin(row, earliest)
+                order = np.argsort(row[kept], kind="stable")
+                ends = np.concatenate([[0], np.cumsum(np.bincount(row[kept], minlength=len(sets)))]).astype(np.int32)
+                yield pa.record_batch([
+                    *(batch.column(i).slice(first, last - first) for i in range(2)), signed(nodes),
+                    pa.array([len(s) for s in sets], pa.int64()), pa.array(share.astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(ends), signed(token[kept][order]))],
+                    names=["id", "key", "node", "n", "share", "tokens"])
+    return run
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of ``a, b, text_a, text_b`` that link."""
     known: dict[int, np.ndarray] = {}
+    held = 0
 
     def shingles(node: int, text: pa.Scalar) -> np.ndarray:
+        nonlocal held
         if node not in known:
-            if len(known) > 500:
+            if held > REMEMBERED:
                 known.clear()
-            data = np.frombuffer(text.as_buffer(), dtype=np.uint8)
-            known[node] = next(iter(shingle_sets(data, np.array([0, len(data)]))))[0]
+                held = 0
+            data = np.frombuffer(text.as_buffer() or b"", dtype=np.uint8)
+            known[node] = next(shingle_sets(data, np.array([0, len(data)])))[0]
+            held += len(known[node])
         return known[node]
 
     for batch in batches:
@@ -82,42 +174,53 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = []
         for i, (x, y) in enumerate(zip(a, b, strict=True)):
             one, other = shingles(x, batch.column(2)[i]), shingles(y, batch.column(3)[i])
-            common = len(one) + len(other) - len(np.union1d(one, other))
+            common = len(np.intersect1d(one, other, assume_unique=True))
             keep.append(100 * common >= PERCENT * (len(one) + len(other) - common))
         yield pa.record_batch([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    sides = [texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
-    return saved(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        _verified, "a long, b long"))
+def _side(df: DataFrame, name: str) -> DataFrame:
+    """One side of the pairs of a token."""
+    return df.select("token", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "component")))
 
 
 def _fitting(pairs: DataFrame) -> DataFrame:
-    """Pairs whose sizes allow the similarity, each once."""
-    return pairs.where("node_a <> node_b").where(
+    """Pairs still apart whose sizes allow the similarity, each once."""
+    return pairs.where("component_a <> component_b").where(
         100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).select(
         F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
-def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs with enough of their first n-grams in common to be worth reading their texts."""
-    first = sets.groupBy("node").agg(F.first(F.slice("prefix", 1, 2 * SKETCH)).alias("sketch"))
-    sides = [first.select(F.col("node").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab"]
-    common = F.size(F.array_intersect("sketch_a", "sketch_b"))
-    size = F.least(F.size("sketch_a"), F.size("sketch_b"))
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(
-        (size < LONG_PREFIX) | (common >= LEAST_COMMON * size)).select("a", "b")
-
+def _links(index: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Links that connect all texts of the index that links connect at all.
 
-def _placed(index: DataFrame, groups: DataFrame) -> DataFrame:
-    return index.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-
-
-def _side(df: DataFrame, name: str) -> DataFrame:
-    """One side of the pairs of a token."""
-    return df.select("token", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "component") if c in df.columns))
+    ``index`` has ``token, node, n, share, df``. In each round every large group chooses the texts with most
+    frequent shingles as hubs, one at first and twice as many each time. They are compared with all texts
+    of the group outside their component, and leave it. A group is done when one component remains.
+    """
+    sides = [texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
+    index = index.withColumn("component", F.col("node"))
+    few = index.where(F.col("df") <= GROUP)
+    pairs = _side(few, "a").join(_side(few, "b"), "token").where("node_a < node_b")
+    groups, found, hubs = index.where(F.col("df") > GROUP), None, 1
+    while True:
+        slot = F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("slot")
+        chosen = scratch.save(groups.groupBy("token", slot).agg(
+            F.max(F.struct("share", "node", "n", "component")).alias("hub")).select("token", "hub.*"))
+        through = _side(groups, "a").join(_side(chosen, "b"), "token")
+        compared = scratch.save(_fitting(pairs.union(through) if found is None else through))
+        new = compared.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(
+            _verified, "a long, b long")
+        found = scratch.save(new if found is None else found.union(new))
+        rest = groups.drop("component").join(chosen.select("token", "node"), ["token", "node"], "left_anti")
+        placed = rest.join(components(found).withColumnRenamed("id", "node"), "node", "left").withColumn(
+            "component", F.coalesce("component", "node"))
+        placed = scratch.save(placed)
+        apart = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+            "low < high").select("token")
+        groups, hubs = scratch.save(placed.join(apart, "token")), 2 * hubs
+        if groups.isEmpty():
+            return found
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,56 +231,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nothing; texts of fewer than five words are one shingle. Repeated rows are copies of each other.
     Other columns are not read.
     """
+    scratch = Scratch(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"),
                        F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    sets = saved(rows.mapInArrow(_prefixes, f"id {kind}, key long, node long, n long, prefix array<long>"))
-    tokens = sets.select("node", "n", F.explode("prefix").alias("token"))
+    classes = shingle_classes(rows.select("text"), scratch)
+    sets = scratch.save(rows.mapInArrow(
+        _indexed(*classes), f"id {kind}, key long, node long, n long, share int, tokens array<long>"))
+    tokens = sets.select("node", "n", "share", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
-    index = saved(tokens.join(shared, "token").distinct())
+    index = scratch.save(tokens.join(shared, "token").distinct())
     df = index.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    index = saved(index.join(df, "token"))
-
-    # All pairs of texts with a common rare n-gram, each text against the most central one that shares most
-    # of its n-grams, and against one of those with the same combination of frequent n-grams.
-    rare = index.where(F.col("df") <= RARE)
-    pairs = _side(rare, "a").join(_side(rare, "b"), "token").where("node_a < node_b").drop("token")
-    central = index.groupBy("node").agg((F.sum("df") / F.first("n")).alias("weight"))
-    weighted = index.join(central, "node")
-    centre = weighted.groupBy("token").agg(F.max(F.struct("weight", "node", "n")).alias("hub"))
-    nearest = weighted.join(centre, "token").where("node <> hub.node").groupBy("node", "n", "hub").agg(
-        F.count("*").alias("common")).groupBy("node", "n").agg(F.max(F.struct("common", "hub")).alias("best"))
-    following = F.lead("token").over(Window.partitionBy("node").orderBy("token"))
-    combined = index.where(F.col("df") > RARE).withColumn("token", F.xxhash64("token", following))
-    through = combined.groupBy("token").agg(F.min(F.struct(
-        F.xxhash64("token", "node").alias("draw"), "node", "n")).alias("hub")).select("token", "hub.*")
-    pairs = pairs.union(nearest.select("node", "n", "best.hub.node", "best.hub.n")).union(
-        _side(combined, "a").join(_side(through, "b"), "token").drop("token"))
-    pairs = saved(_alike(_fitting(pairs), sets))
-
-    frequent = index.where(F.col("df") > RARE).withColumn("place", F.row_number().over(
-        Window.partitionBy("node").orderBy("token"))).withColumn("f", F.count("*").over(Window.partitionBy("node")))
-    frequent = frequent.where(F.col("place") <= SKETCH).where(
-        F.col("f") >= LEAST_COMMON * (100 - PERCENT) / 100 * F.col("n"))
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(frequent.select("node")).distinct()
-    texts = sets.join(needed, "node").groupBy("node").agg(F.min("key").alias("key"))
-    texts = saved(rows.select("key", "text").join(texts, "key").select("node", "text"))
-    first = _links(pairs, texts)
-    groups = components(first)
-
-    # Last, texts made of frequent n-grams that are still apart from the largest group around them.
-    placed = _placed(frequent, groups)
-    largest = placed.groupBy("token", "component").agg(F.count("*").alias("c")).groupBy("token").agg(
-        F.max(F.struct("c", "component")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
-    placed = placed.join(largest.select("token", F.col("most.component").alias("main")), "token")
-    pairs = _side(placed.where("component <> main"), "a").join(_side(placed, "b"), "token").where(
-        "component_a <> component_b").groupBy("node_a", "n_a", "node_b", "n_b").agg(F.count("*").alias("common"))
-    expected = F.least(F.lit(SKETCH), (100 - PERCENT) / 100 * F.least("n_a", "n_b"))
-    second = _links(_fitting(pairs.where(F.col("common") >= LEAST_COMMON * expected)), texts)
-    groups = components(first.union(second)).withColumnRenamed("id", "node")
-
-    linked = saved(sets.select("id", "n", "node").join(groups, "node", "left").withColumn(
+    index = scratch.save(index.join(df, "token"))
+
+    texts = scratch.save(sets.join(index.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key")))
+    wanted = F.broadcast(texts) if texts.count() <= BROADCAST else texts
+    texts = scratch.save(rows.select("key", "text").join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
+    groups = components(_links(index, texts, scratch)).withColumnRenamed("id", "node")
+
+    linked = scratch.save(sets.select("id", "n", "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node")))
     lowest = linked.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
-    return linked.join(lowest, (linked.component == lowest.component) & (linked.n > 0), "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    result = Scratch(docs.sparkSession).save(linked.join(
+        lowest, (linked.component == lowest.component) & (linked.n > 0), "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")))
+    scratch.clear()
+    return result
