@@ -19,7 +19,7 @@ from unitecon.llm.language_id import fit_languages, identify_language
 from unitecon.llm.mixing import mix_sources
 from unitecon.llm.ngram_join import near_duplicates
 from unitecon.llm.packing import pack_documents
-from unitecon.session import remove_at_exit, shared_dir
+from unitecon.session import remove_at_exit, remove_now, shared_dir
 
 ROW = "corpus_row"
 
@@ -86,11 +86,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+    """Apply all stages to the ``documents`` table of a folder. Each stage's table goes once the next one is written."""
     folder = os.path.join(shared_dir(spark), f"corpus-{uuid.uuid4().hex}")
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, source_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            remove_now(spark, f"{folder}/{number - 1}")
     return docs
