@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LENGTH = 2048
 # Documents that are packed together. Each group leaves a few sequences partly filled.
 GROUP = 20_000
-# Bytes of text that are packed together with their token ids, which bounds the memory of a group.
+# Bytes of text that are packed together, which bounds the memory of a group.
 GROUP_BYTES = 1 << 27
 
 
@@ -43,6 +43,22 @@ def byte_level_encoding(vocabulary: str):
     return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@functools.cache
+def text_encoder(vocabulary: str) -> Callable[[str], Sequence[int]]:
+    """Token ids of a text. The fast encoder gives up on white space of a million characters or so."""
+    fast = functools.partial(byte_level_encoding(vocabulary).encode, allowed_special="all")
+
+    def encode(text: str) -> Sequence[int]:
+        try:
+            return fast(text)
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            return Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
                  length: int = LENGTH, end_id: int = 0, with_ids: bool = True) -> DataFrame:
     """Token ids of each document followed by ``end_id``, cut into pieces of at most ``length``.
@@ -52,7 +68,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     on demand, ``ids``. Null and empty texts give one piece with ``end_id`` alone.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = functools.partial(byte_level_encoding(vocabulary).encode, allowed_special="all")
+        encode = text_encoder(vocabulary)
         for batch in batches:
             row, piece, start, size, crc, kept = ([] for _ in range(6))
             for i, text in enumerate(batch.column(1).to_pylist()):
@@ -131,8 +147,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     Returns ``token_pieces`` with ``sequence_id`` and ``offset``, and with ``ids`` on demand. Repeated rows and null ids are packed
     like any other; other columns are not read.
     """
-    size = F.sum(F.octet_length(text_col)) if with_ids else F.lit(0)
-    rows, total = docs.agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    rows, total = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()
     groups = max(1, -(-rows // GROUP), -(-total // GROUP_BYTES))
     return pack(token_pieces(docs, vocabulary, id_col, text_col, length, with_ids=with_ids), groups,
                 length).withColumnRenamed("id", id_col)
