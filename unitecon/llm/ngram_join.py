@@ -8,9 +8,10 @@ All n-grams have one common order, from rare to frequent. Let a text's prefix be
   two neighbouring ones in common: each text has fewer n-grams of its own than there are gaps between the
   common ones. An index of such pairs finds them.
 
-A group of the index with few texts gives all its pairs. A larger one is compared through hubs, as often
-as it takes until every pair of its texts is connected or compared, so a large family of near copies costs
-a few comparisons per text. Candidates are verified exactly.
+In the second case, no more than a text's frequent n-grams can be common, which rules out most texts that
+merely share a passage. A group of the index with few texts gives all its pairs. A larger one is first
+compared through one text, so a large family of near copies costs a few comparisons per text; then all its
+pairs that are still apart are compared. Candidates are verified exactly.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitecon.llm.arrays import BLOCK, SpanHash, mixed, row_groups, signed, text_bytes, words
+from unitecon.llm.arrays import SpanHash, mixed, row_groups, signed, text_bytes, words
 from unitecon.llm.graph import Scratch, components
 
 SHINGLE = 5
 PERCENT = 80
 # Class of an n-gram: whole binary logarithm of the number of texts that hold it. From FREQUENT on it is
-# frequent. Groups of more texts than GROUP are compared through hubs.
+# frequent. Groups of more texts than GROUP are first compared through one of them.
 FREQUENT = 4
 GROUP = 16
 # Every task gets the classes of at most so many n-grams, 9 bytes each. Where more of them repeat, the
@@ -59,9 +60,9 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nda
             yield whole[row: row + 1] if b > a else whole[:0], whole[row]
 
 
-def _sets(column: pa.Array, limit: int = BLOCK) -> Iterator[tuple[int, int, list[tuple[np.ndarray, int]]]]:
+def _sets(column: pa.Array) -> Iterator[tuple[int, int, list[tuple[np.ndarray, int]]]]:
     data, offsets = text_bytes(column)
-    for first, last in row_groups(offsets, limit):
+    for first, last in row_groups(offsets):
         block = offsets[first: last + 1]
         yield first, last, list(shingle_sets(data[block[0]: block[-1]], block - block[0]))
 
@@ -76,17 +77,27 @@ def shingle_classes(texts: DataFrame, scratch: Scratch) -> tuple[int, np.ndarray
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // COUNTED + 1
 
+    def packed(names: list[np.ndarray]) -> pa.RecordBatch:
+        distinct, counts = np.unique(np.concatenate(names), return_counts=True)
+        low, part = distinct.astype(np.uint32), (distinct >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        pieces = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)], strict=False))
+        return pa.record_batch([
+            pa.array(part[cuts]), pa.array([low[a:b].tobytes() for a, b in pieces], pa.binary()),
+            pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in pieces], pa.binary())],
+            names=["part", "low", "counts"])
+
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, held = [], 0
         for batch in batches:
-            for _, _, sets in _sets(batch.column(0), COUNTED // 2):
-                names, counts = np.unique(_names(np.concatenate([s for s, _ in sets]), parts), return_counts=True)
-                low, part = names.astype(np.uint32), (names >> np.uint64(32)).astype(np.int64)
-                cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else part
-                pieces = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)], strict=True)) if len(part) else []
-                yield pa.record_batch([
-                    pa.array(part[cuts]), pa.array([low[a:b].tobytes() for a, b in pieces], pa.binary()),
-                    pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in pieces], pa.binary())],
-                    names=["part", "low", "counts"])
+            for _, _, sets in _sets(batch.column(0)):
+                names.append(_names(np.concatenate([s for s, _ in sets]), parts))
+                held += len(names[-1])
+                if held > REMEMBERED:
+                    yield packed(names)
+                    names, held = [], 0
+        if held:
+            yield packed(names)
 
     def total_counts(key: tuple, table: pa.Table) -> pa.Table:
         low, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32) for c in ("low", "counts"))
@@ -109,9 +120,10 @@ def shingle_classes(texts: DataFrame, scratch: Scratch) -> tuple[int, np.ndarray
 
 
 def index_entries(sets: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Set number and token of all index entries, and each set's share of frequent shingles in thousandths.
+    """Set number and token of all index entries, and each set's number of frequent shingles.
 
-    ``classes`` holds the class of every shingle of the sets, in their order.
+    ``classes`` holds the class of every shingle of the sets, in their order. Tokens for pairs of frequent
+    shingles are odd, others even.
     """
     n = np.array([len(s) for s in sets], dtype=np.int64)
     own = np.repeat(np.arange(len(sets)), n)
@@ -127,8 +139,8 @@ def index_entries(sets: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarr
     paired = np.flatnonzero(extended[:-1] & extended[1:] & (own[:-1] == own[1:]))
     pairs = mixed(shingles[paired] * np.uint64(3) + shingles[paired + 1])
     kept = single | alone
-    return (np.concatenate([own[kept], own[paired]]), np.concatenate([shingles[kept], pairs]),
-            1000 * count // np.maximum(n, 1))
+    one = np.uint64(1)
+    return np.concatenate([own[kept], own[paired]]), np.concatenate([shingles[kept] & ~one, pairs | one]), count
 
 
 def _indexed(parts: int, known: np.ndarray, classes: np.ndarray):
@@ -139,7 +151,7 @@ def _indexed(parts: int, known: np.ndarray, classes: np.ndarray):
                 names = _names(np.concatenate(sets), parts)
                 at = np.minimum(np.searchsorted(known, names), max(len(known) - 1, 0))
                 own = np.where(known[at] == names, classes[at], 0) if len(known) else np.zeros(len(names), np.int64)
-                row, token, share = index_entries(sets, own)
+                row, token, frequent = index_entries(sets, own)
                 # Equal texts of a block have equal entries; the first one's will do.
                 _, earliest = np.unique(nodes, return_index=True)
                 kept = np.isin(row, earliest)
@@ -147,9 +159,9 @@ def _indexed(parts: int, known: np.ndarray, classes: np.ndarray):
                 ends = np.concatenate([[0], np.cumsum(np.bincount(row[kept], minlength=len(sets)))]).astype(np.int32)
                 yield pa.record_batch([
                     *(batch.column(i).slice(first, last - first) for i in range(2)), signed(nodes),
-                    pa.array([len(s) for s in sets], pa.int64()), pa.array(share.astype(np.int32)),
+                    pa.array([len(s) for s in sets], pa.int64()), pa.array(frequent),
                     pa.ListArray.from_arrays(pa.array(ends), signed(token[kept][order]))],
-                    names=["id", "key", "node", "n", "share", "tokens"])
+                    names=["id", "key", "node", "n", "frequent", "tokens"])
     return run
 
 
@@ -179,48 +191,50 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _side(df: DataFrame, name: str) -> DataFrame:
-    """One side of the pairs of a token."""
-    return df.select("token", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "component")))
-
+def _pairs(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs with a common token that are still apart and may link, each once.
 
-def _fitting(pairs: DataFrame) -> DataFrame:
-    """Pairs still apart whose sizes allow the similarity, each once."""
-    return pairs.where("component_a <> component_b").where(
-        100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")).select(
+    Both sides have ``token, node, n, most, component``, of which ``most`` bounds what a text can share.
+    """
+    sides = [df.select("token", *(F.col(c).alias(f"{c}_{k}") for c in ("node", "n", "most", "component")))
+             for df, k in ((some, "a"), (others, "b"))]
+    common = F.least("most_a", "most_b")
+    fits = 100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)
+    one, other = sides[0].alias("one"), sides[1].alias("other")
+    return one.join(other, (F.col("one.token") == F.col("other.token")) & (
+        F.col("component_a") != F.col("component_b")) & fits).select(
         F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def _links(index: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """Links that connect all texts of the index that links connect at all.
 
-    ``index`` has ``token, node, n, share, df``. In each round every large group chooses the texts with most
-    frequent shingles as hubs, one at first and twice as many each time. They are compared with all texts
-    of the group outside their component, and leave it. A group is done when one component remains.
+    ``index`` has ``token, node, n, most, df``. Of a large group, the text with the largest share of frequent
+    shingles is compared with all others. Then all texts outside the component that has most of the group
+    are compared with those of other components.
     """
     sides = [texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
-    index = index.withColumn("component", F.col("node"))
-    few = index.where(F.col("df") <= GROUP)
-    pairs = _side(few, "a").join(_side(few, "b"), "token").where("node_a < node_b")
-    groups, found, hubs = index.where(F.col("df") > GROUP), None, 1
-    while True:
-        slot = F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("slot")
-        chosen = scratch.save(groups.groupBy("token", slot).agg(
-            F.max(F.struct("share", "node", "n", "component")).alias("hub")).select("token", "hub.*"))
-        through = _side(groups, "a").join(_side(chosen, "b"), "token")
-        compared = scratch.save(_fitting(pairs.union(through) if found is None else through))
-        new = compared.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(
             _verified, "a long, b long")
-        found = scratch.save(new if found is None else found.union(new))
-        rest = groups.drop("component").join(chosen.select("token", "node"), ["token", "node"], "left_anti")
-        placed = rest.join(components(found).withColumnRenamed("id", "node"), "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
-        placed = scratch.save(placed)
-        apart = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-            "low < high").select("token")
-        groups, hubs = scratch.save(placed.join(apart, "token")), 2 * hubs
-        if groups.isEmpty():
-            return found
+
+    index = index.withColumn("component", F.col("node"))
+    few, groups = index.where(F.col("df") <= GROUP), index.where(F.col("df") > GROUP)
+    hubs = groups.groupBy("token").agg(F.max(F.struct(
+        (F.col("most") / F.col("n")).alias("share"), "node", "n", "most", "component")).alias("hub"), F.min("n").alias("least"))
+    hubs = scratch.save(hubs)
+    found = scratch.save(verified(_pairs(few, few).union(_pairs(groups, hubs.select("token", "hub.*"))).distinct()))
+
+    # Texts that could not even link with the shortest one of their group are through.
+    open_ = groups.drop("component").join(hubs.select("token", "least"), "token").where(
+        100 * F.col("most") >= PERCENT * (F.col("n") + F.col("least") - F.col("most")))
+    placed = scratch.save(open_.join(components(found).withColumnRenamed("id", "node"), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")))
+    largest = placed.groupBy("token", "component").agg(F.count("*").alias("c")).groupBy("token").agg(
+        F.max(F.struct("c", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
+    placed = placed.join(largest.select("token", "main.component").withColumnRenamed("component", "main"), "token")
+    return found.union(scratch.save(verified(_pairs(placed.where("component <> main"), placed))))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -237,8 +251,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = docs.schema[id_col].dataType.simpleString()
     classes = shingle_classes(rows.select("text"), scratch)
     sets = scratch.save(rows.mapInArrow(
-        _indexed(*classes), f"id {kind}, key long, node long, n long, share int, tokens array<long>"))
-    tokens = sets.select("node", "n", "share", F.explode("tokens").alias("token"))
+        _indexed(*classes), f"id {kind}, key long, node long, n long, frequent long, tokens array<long>"))
+    tokens = sets.select("node", "n", "frequent", F.explode("tokens").alias("token")).select(
+        "token", "node", "n", F.when(F.col("token") % 2 == 0, F.col("n")).otherwise(F.col("frequent")).alias("most"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
     index = scratch.save(tokens.join(shared, "token").distinct())
     df = index.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
