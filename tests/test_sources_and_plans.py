@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import scale_dir
 from unitecon.plans import acquisition_jobs, implementation_jobs, ledger_jobs, merchant_jobs, source_jobs
-from unitecon.sources import load_source
+from unitecon.sources import load_source, loader
 from unitecon.sources.loader import SchemaMismatch
 
 SOURCE = scale_dir("sf0.01")
@@ -75,6 +75,10 @@ def test_source_scan_checks_every_part_file(spark, scratch_dir):
     lines = spark.read.parquet(os.path.join(scale_dir("sf0.001"), "gl_lines.parquet")).limit(10)
     folder = os.path.join(scratch_dir, "gl_lines.parquet")
     lines.write.parquet(folder)
+    lines.repartition(5).write.mode("append").parquet(folder)
+    alike = [r.part for r in spark.createDataFrame([(p,) for p in spark.read.parquet(folder).inputFiles()], "part string")
+             .mapInArrow(loader._unlike("gl_lines"), "part string").collect()]
+    assert alike == []  # tasks settle these parts; none is opened one by one
     source_jobs.source_scan(spark, scratch_dir)
     lines.drop("class_name").write.mode("append").parquet(folder)
     with pytest.raises(SchemaMismatch, match="class_name"):

@@ -208,3 +208,57 @@ def merchant_compensation_monthly(ledger: DataFrame) -> DataFrame:
                  F.sum(F.when(~is_residual, F.col("amount"))).cast("decimal(38,2)").alias("other_amount"),
                  F.sum("amount").cast("decimal(38,2)").alias("total_amount"),
                  F.count(F.lit(1)).alias("entries")))
+
+
+def residual_payout_reconciliation(ledger: DataFrame) -> DataFrame:
+    """Per agent and month, residual payments against the payouts that the ledger zeroes because of them.
+
+    Both sides are summed in one grouping, where a missing agent is an agent like any other.
+    """
+    month = month_of(F.col("accrual_at")).alias("accrual_month")
+    paid_out = F.col("original_amount") * F.col("payroll_sign")
+    payments = ledger.where(F.col("source") == "Residuals").select(
+        "agent_id", month, F.col("amount").alias("payment"), F.lit(None).cast(AMOUNT_TYPE).alias("payout"),
+        F.lit("payment").alias("side"))
+    payouts = (ledger.where(F.col("residual_multiplier") == 0)
+               .groupBy("transaction_id").agg(F.min(F.struct("agent_id", "accrual_at", paid_out.alias("payout"))).alias("row"))
+               .select("row.*").select("agent_id", month, F.lit(None).cast(AMOUNT_TYPE).alias("payment"),
+                                       F.col("payout").cast(AMOUNT_TYPE), F.lit("payout").alias("side")))
+    zero = F.lit(0).cast("decimal(38,2)")
+    sums = payments.unionByName(payouts).groupBy("agent_id", "accrual_month").agg(
+        *[F.coalesce(F.sum(side).cast("decimal(38,2)"), zero).alias(f"{side}_amount") for side in ("payment", "payout")],
+        F.min("side").alias("_first"), F.max("side").alias("_last"))
+    gap = F.col("payment_amount") - F.col("payout_amount")
+    return sums.select("agent_id", "accrual_month", "payment_amount", "payout_amount",
+                       gap.cast("decimal(38,2)").alias("gap"), first_match([
+                           (F.col("_first") == "payout", "payout only"),
+                           (F.col("_last") == "payment", "payment only"),
+                           (gap == 0, "balanced"),
+                       ], "different").alias("status"))
+
+
+def agent_monthly_scorecard(lifecycle: DataFrame, ledger: DataFrame, agent_days: DataFrame) -> DataFrame:
+    """Per agent and month, activated merchants and revenue beside residuals and other pay.
+
+    Activations and pay meet in one grouping, so an agent may have either or both, and merchants and pay
+    without an agent share a row. The agent's type is that of its last day in the month.
+    """
+    activated = lifecycle.where((F.col("activated_arr") > 0) & F.col("activation_month").isNotNull()).select(
+        "agent_id", F.col("activation_month").alias("month"), F.lit(1).alias("activated"), "activated_arr",
+        F.lit(None).cast(AMOUNT_TYPE).alias("residual"), F.lit(None).cast(AMOUNT_TYPE).alias("other"))
+    residual = F.col("type") == "residual"
+    pay = ledger.select("agent_id", month_of(F.col("accrual_at")).alias("month"), F.lit(0).alias("activated"),
+                        F.lit(None).cast("decimal(18,2)").alias("activated_arr"),
+                        F.when(residual, F.col("amount")).alias("residual"), F.when(~residual, F.col("amount")).alias("other"))
+
+    def total(name: str, kind: str) -> F.Column:
+        return F.coalesce(F.sum(name).cast(kind), F.lit(0).cast(kind))
+
+    sums = activated.unionByName(pay).groupBy("agent_id", "month").agg(
+        F.sum("activated").alias("activated_count"), total("activated_arr", AMOUNT_TYPE).alias("activated_arr"),
+        total("residual", "decimal(38,2)").alias("residual_pay"), total("other", "decimal(38,2)").alias("other_pay"))
+    status = agent_days.groupBy("agent_id", month_of(F.col("day")).alias("month")).agg(
+        F.max(F.struct("day", "agent_type", "sales_channel")).alias("last"))
+    return sums.join(status, ["agent_id", "month"], "left").select(
+        "agent_id", "month", "last.agent_type", "last.sales_channel", "activated_count", "activated_arr", "residual_pay",
+        "other_pay")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
+from unitecon.functions.aggregates import exact_median_by
 from unitecon.functions import div0, first_match, flag, month_of, try_ratio
 
 COMPLETE_STATUS = "Implementation Complete"
@@ -218,3 +219,25 @@ def merchant_implementation_cost(work_units: DataFrame, rates: DataFrame) -> Dat
     costed = with_cohort_allocation(with_standard_cost(with_rates(work_units, rates)), work_units)
     milestone_costs = {f"{name}_cost": F.col("milestone_unit_cost") for _, name in MILESTONES}
     return costed.withColumns(milestone_costs).select(*FLAGSHIP_COLUMNS)
+
+
+def onboarding_funnel(lifecycle: DataFrame, cases: DataFrame) -> DataFrame:
+    """Per acceptance month and vertical, merchants that reached each onboarding stage and median durations."""
+    group = F.struct("accepted_month", "approved_vertical").alias("_group")
+    reached = sum(F.col(column).isNotNull().cast("int") for column, _ in MILESTONES)
+    merchants = lifecycle.join(
+        cases.select("account_id", "status", "install_date", F.lit(True).alias("_case"), reached.alias("_reached")),
+        "account_id", "left").select(
+        group, "status", "_case", "_reached", "install_date", "activation_month", "activated_arr",
+        F.datediff("install_date", "accepted_date").alias("_install"),
+        F.datediff("first_transaction_date", "accepted_date").alias("_transaction"))
+    counts = merchants.groupBy("_group").agg(
+        F.count(F.lit(1)).alias("accepted_count"), F.count("_case").alias("case_count"),
+        F.count_if(F.col("_reached") > 0).alias("started_count"),
+        F.count_if(F.col("_reached") == len(MILESTONES)).alias("all_milestones_count"),
+        F.count("install_date").alias("installed_count"),
+        F.count_if(F.col("status") == COMPLETE_STATUS).alias("completed_count"),
+        F.count_if(F.col("activation_month").isNotNull() & (F.col("activated_arr") > 0)).alias("activated_count"))
+    for value, name in (("_install", "days_to_install"), ("_transaction", "days_to_first_transaction")):
+        counts = counts.join(exact_median_by(merchants, "_group", value, name), "_group", "left")
+    return counts.select("_group.*", *[c for c in counts.columns if c != "_group"])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
-from unitecon.functions import cond_sum, first_match, in_list, starts_ci
+from unitecon.functions import cond_sum, first_match, in_list, month_of, starts_ci, try_ratio
 
 # Decimal type of an exact sum of ledger amounts.
 SUM_TYPE = "decimal(28,2)"
@@ -86,10 +86,10 @@ def _mapping_in_scope(pnl: DataFrame) -> DataFrame:
     ).select("account_department_id", "pnl_l1", "pnl_l2", "pnl_l3", "sub_function", "cac_class")
 
 
-def ledger_scope(gl_lines: DataFrame, pnl: DataFrame, cfg: Config) -> DataFrame:
-    """Ledger lines inside unit-economics scope with their P&L mapping attached."""
+def ledger_scope(gl_lines: DataFrame, pnl: DataFrame, cfg: Config, also: tuple[str, ...] = ()) -> DataFrame:
+    """Ledger lines inside unit-economics scope with their P&L mapping attached, and further line columns."""
     return (gl_lines.where(_line_in_scope(cfg))
-            .join(_mapping_in_scope(pnl), "account_department_id", "inner").select(*SCOPE_COLUMNS))
+            .join(_mapping_in_scope(pnl), "account_department_id", "inner").select(*SCOPE_COLUMNS, *also))
 
 
 def merchant_id_expr() -> F.Column:
@@ -272,3 +272,34 @@ def ledger_control_totals(gl_lines: DataFrame, pnl: DataFrame, cfg: Config) -> D
         F.sum("scoped_lines").alias("scoped_lines"),
         F.coalesce(F.sum("scoped_amount").cast(SUM_TYPE), zero).alias("scoped_amount"),
         F.coalesce(F.sum("monthly_amount").cast(SUM_TYPE), zero).alias("monthly_amount"))
+
+
+def ledger_posting_lag(scope: DataFrame) -> DataFrame:
+    """Per period, function and posting month, acquisition-relevant spend posted then and up to then.
+
+    ``scope`` also has ``posted_at``. Lines are summed first, so the running sums go over months.
+    """
+    keys = ["period", "sub_function"]
+    posted = (scope.where(F.col("cac_class") != "Non CAC")
+              .groupBy(*keys, month_of(F.col("posted_at")).alias("posted_month"))
+              .agg(F.sum("amount").cast(SUM_TYPE).alias("posted_amount")))
+    whole = Window.partitionBy(*keys)
+    return (posted.withColumns({
+        "posted_to_date": F.sum("posted_amount").over(whole.orderBy("posted_month")).cast("decimal(38,2)"),
+        "final_amount": F.sum("posted_amount").over(whole).cast("decimal(38,2)"),
+    }).withColumn("complete_share", try_ratio(F.col("posted_to_date"), F.col("final_amount"))))
+
+
+def payroll_function_check(scope: DataFrame, latest_census: DataFrame) -> DataFrame:
+    """Payroll booked per employee and month, with the function of the ledger beside that of the census."""
+    booked = (scope.withColumn("employee_id", employee_id_expr()).where(F.col("employee_id").isNotNull())
+              .groupBy("period", "employee_id", F.col("sub_function").alias("ledger_function"))
+              .agg(F.sum("amount").cast(SUM_TYPE).alias("amount"), F.count(F.lit(1)).alias("line_count")))
+    census = (latest_census.groupBy(F.col("file_month").alias("period"), "employee_id")
+              .agg(F.max(F.struct("synced_at", "sub_function"))["sub_function"].alias("census_function"))
+              .withColumn("in_census", F.lit(True)))
+    matches = F.when(F.col("in_census"), F.col("ledger_function").eqNullSafe(F.col("census_function")))
+    return (booked.join(census, ["period", "employee_id"], "left")
+            .withColumn("in_census", F.coalesce("in_census", F.lit(False)))
+            .select("period", "employee_id", "ledger_function", "amount", "line_count", "census_function", "in_census",
+                    matches.alias("function_matches")))

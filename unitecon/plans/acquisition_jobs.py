@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
-from unitecon.functions import exact_sum
-from unitecon.operators import acquisition, fulfillment
+from unitecon.operators import acquisition, fulfillment, function_costs
 from unitecon.plans.context import Run
 
 
@@ -101,16 +100,13 @@ def merchant_unit_economics(spark: SparkSession, source_dir: str, cfg: Config |
     several parts of this report, so they are materialised once and shared.
     """
     run = Run(spark, source_dir, cfg, reuse=("ledger_monthly", "dimension", "cases"))
-    implementation = (run.implementation_cost.groupBy("original_merchant_id")
-                      .agg(exact_sum(F.col("standard_cost")).alias("standard_cost"),
-                           exact_sum(F.col("allocated_total")).alias("implementation_cost")))
     acquisition_costs = run.allocated.select("original_merchant_id", "deal_cost", "bonus_cost", "referral_cost")
     direct = run.direct_compensation.select("original_merchant_id", "residuals_direct", "commissions_direct")
     software = run.software_run_rate.select("original_merchant_id", "software_cost_estimate")
     revenue_total = run.revenue_phases.select("original_merchant_id", F.col("total_amount").alias("revenue_total"))
     merchants = run.dimension.select("original_merchant_id", "activation_month", "lead_source", "activated_arr")
     joined = merchants
-    for part in (implementation, acquisition_costs, direct, software, revenue_total):
+    for part in (run.merchant_implementation, acquisition_costs, direct, software, revenue_total):
         joined = joined.join(part, "original_merchant_id", "left")
     return joined.select("original_merchant_id", "activation_month", "lead_source", "activated_arr",
                          "standard_cost", "implementation_cost", "deal_cost", "bonus_cost", "referral_cost",
@@ -136,3 +132,31 @@ def cac_statement_by_segment(spark: SparkSession, source_dir: str, cfg: Config |
     run = Run(spark, source_dir, cfg, reuse=("ledger_monthly", "dimension"))
     statement = acquisition.merchant_cac_statement(run.allocated, run.revenue_phases)
     return acquisition.cac_statement_by_segment(statement, run.dimension)
+
+
+def function_cost_allocation(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Cost pools of nine functions, from salaried sales to marketing, spread over the merchants they serve."""
+    return Run(spark, source_dir, cfg, reuse=("dimension",)).function_costs
+
+
+def merchant_cac_cost_metrics(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Values for twelve cost metrics that the acquisition cost statement only labels."""
+    run = Run(spark, source_dir, cfg, reuse=("ledger_monthly", "dimension"))
+    return function_costs.merchant_cac_cost_metrics(run.function_costs, run.revenue_phases, run.merchant_implementation,
+                                                    run.direct_compensation)
+
+
+def cohort_cost_recovery(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Per activation cohort, lead source and age, how far revenue has paid back acquisition and implementation."""
+    run = Run(spark, source_dir, cfg, reuse=("ledger_monthly", "dimension"))
+    allocated = run.allocated.join(F.broadcast(run.spine), F.col("activation_month") == F.col("base_month"), "left_semi")
+    merchants = allocated.select("original_merchant_id", "activation_month", "lead_source", "deal_cost", "referral_cost")
+    for part in (run.merchant_implementation.select("original_merchant_id", "implementation_cost"),
+                 run.direct_compensation.select("original_merchant_id", "commissions_direct")):
+        merchants = merchants.join(part, "original_merchant_id", "left")
+    cost = sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+               for c in ("deal_cost", "referral_cost", "implementation_cost", "commissions_direct"))
+    uncosted = (F.col("lead_source") == "BDR") & F.col("deal_cost").isNull()
+    costs = merchants.select("original_merchant_id", "activation_month", "lead_source", cost.alias("cost"),
+                             uncosted.alias("uncosted"))
+    return function_costs.cohort_cost_recovery(costs, run.src.revenue_rollforward)

@@ -42,3 +42,14 @@ def agent_compensation_monthly(spark: SparkSession, source_dir: str, cfg: Config
 def merchant_compensation_monthly(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
     """Agent pay per original merchant and accrual month, residuals versus other pay."""
     return compensation.merchant_compensation_monthly(Run(spark, source_dir, cfg).compensation_ledger)
+
+
+def residual_payout_reconciliation(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Residual payments per agent and month against the payouts that they replace in the ledger."""
+    return compensation.residual_payout_reconciliation(Run(spark, source_dir, cfg).compensation_ledger)
+
+
+def agent_monthly_scorecard(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Merchants and revenue that each agent activated in a month, beside its pay."""
+    run = Run(spark, source_dir, cfg)
+    return compensation.agent_monthly_scorecard(run.lifecycle, run.compensation_ledger, run.src.agent_days)

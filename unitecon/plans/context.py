@@ -13,13 +13,16 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from unitecon.config import DEFAULT, Config
+from unitecon.functions import exact_sum
 from unitecon.operators import (
     acquisition,
     activity,
     calendar,
     compensation,
+    function_costs,
     implementation,
     ledger,
     merchants,
@@ -215,6 +218,19 @@ class Run:
         return acquisition.allocated_cohort(self.acquisition_cohort, self.month_totals, self.acquisition_pools,
                                             self.function_headcount, self.productive_headcount)
 
+    @functools.cached_property
+    def function_costs(self) -> DataFrame:
+        return function_costs.function_cost_allocation(
+            self.acquisition_cohort, function_costs.function_pools(self.pool_input), self.function_headcount,
+            self.productive_headcount)
+
+    @functools.cached_property
+    def merchant_implementation(self) -> DataFrame:
+        """Standard and allocated implementation cost per original merchant."""
+        return self.implementation_cost.groupBy("original_merchant_id").agg(
+            exact_sum(F.col("standard_cost")).alias("standard_cost"),
+            exact_sum(F.col("allocated_total")).alias("implementation_cost"))
+
     @functools.cached_property
     def revenue_rows(self) -> DataFrame:
         return revenue.merchant_revenue_rows(self.ledger_monthly, self.src.merchant_ids, self.merchant_months,

@@ -88,3 +88,16 @@ def ledger_control_totals(spark: SparkSession, source_dir: str, cfg: Config | No
     """Per period: raw, scoped and summarised ledger totals."""
     run = Run(spark, source_dir, cfg)
     return ledger.ledger_control_totals(run.src.gl_lines, run.src.pnl_account_departments, run.cfg)
+
+
+def ledger_posting_lag(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """How much of a month's acquisition spend was posted by each later month, per function."""
+    run = Run(spark, source_dir, cfg)
+    scope = ledger.ledger_scope(run.src.gl_lines, run.src.pnl_account_departments, run.cfg, also=("posted_at",))
+    return ledger.ledger_posting_lag(scope)
+
+
+def payroll_function_check(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """The function that each employee's payroll is booked to against the census."""
+    run = Run(spark, source_dir, cfg)
+    return ledger.payroll_function_check(run.ledger_scope, run.latest_census)

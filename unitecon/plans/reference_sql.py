@@ -85,6 +85,8 @@ def reference_sql(name: str, cfg: Config | None = None) -> str:
     ctes = [f"{rel} AS (\n{relations[rel].strip()}\n)" for rel in order[:-1]]
     statement = relations[target].strip()
     if ctes:
+        if statement.startswith("WITH"):
+            statement = f"SELECT * FROM (\n{statement}\n)"
         statement = "WITH " + ",\n".join(ctes) + "\n" + statement
     for key, value in _parameters(cfg or DEFAULT).items():
         statement = statement.replace(f"@{key}@", value)

@@ -9,8 +9,14 @@ scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from unitecon.sources.schemas import SOURCE_SCHEMAS
 
@@ -43,11 +49,40 @@ def load_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in SOURCE_SCHEMAS[name].fields])
 
 
+def _unlike(name: str):
+    """Part files whose footer does not have the declared columns, or can't be opened by Arrow."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for uri in batch.column(0).to_pylist():
+                try:
+                    system, path = pa.fs.FileSystem.from_uri(uri)
+                    with system.open_input_file(path) as file:
+                        stored = pq.read_schema(file)
+                    alike = all(stored.get_field_index(f.name) >= 0 and from_arrow_type(
+                        stored.field(f.name).type, prefer_timestamp_ntz=True) == f.dataType
+                        for f in SOURCE_SCHEMAS[name].fields)
+                except (OSError, pa.ArrowException, PySparkTypeError):
+                    alike = False
+                if not alike:
+                    found.append(uri)
+            yield pa.record_batch([pa.array(found, pa.string())], names=["part"])
+    return run
+
+
 def check_files(spark: SparkSession, source_dir: str, name: str) -> None:
-    """Check the schema of each part file; a plain read looks at one and fills gaps in others with NULL."""
+    """Check the schema of each part file; a plain read looks at one and fills gaps in others with NULL.
+
+    Tasks read the footers. Spark then opens only the parts that seem to differ, which decides; on a file
+    system that Arrow can't open, these are all parts.
+    """
     parts = spark.read.parquet(source_path(source_dir, name)).inputFiles()
-    for part in parts if len(parts) > 1 else ():
-        check_schema(f"{name} ({part})", spark.read.parquet(part), name)
+    if len(parts) < 2:
+        return
+    tasks = min(len(parts), 4 * spark.sparkContext.defaultParallelism)
+    paths = spark.createDataFrame([(part,) for part in parts], "part string").repartition(tasks)
+    for row in paths.mapInArrow(_unlike(name), "part string").toLocalIterator():
+        check_schema(f"{name} ({row.part})", spark.read.parquet(row.part), name)
 
 
 class Sources:
