@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from unitecon.llm.graph import saved
 
@@ -15,12 +11,6 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX = 64
 
 
-@F.pandas_udf(StringType())
-def folded_sha256(text: pd.Series) -> pd.Series:
-    """SHA-256 of the UTF-8 text with A-Z, and no other letters, in lower case; null stays null."""
-    return text.map(lambda x: hashlib.sha256(x.encode().lower()).hexdigest(), na_action="ignore")
-
-
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      hash_all: bool = False) -> DataFrame:
     """Group documents whose texts are equal when A-Z are lower-cased.
@@ -42,7 +32,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.count("*").alias("c")).where("c > 1").select("length", "prefix", F.lit(True).alias("open"))
     marked = rows.join(prefixes, ["length", "prefix"], "left")
     wanted = marked if hash_all else marked.withColumn("text", F.when(F.col("open"), F.col("text")))
-    hashed = saved(wanted.select("id", "open", folded_sha256("text").alias("text_sha256")).withColumn(
+    hashed = saved(wanted.select("id", "open", F.sha2(F.translate("text", UPPER, LOWER), 256).alias("text_sha256")).withColumn(
         "row", F.monotonically_increasing_id()))
     groups = hashed.where("open").groupBy("text_sha256").agg(
         F.count("*").alias("n"), F.max(F.struct("id", "row")).alias("last")).where("n > 1")

@@ -203,7 +203,11 @@ def _aligned(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def content_root(lengths: dict[tuple[str, ...], float]) -> tuple[str, ...]:
-    """The innermost container that holds most of the varying text, or the article element around it."""
+    """The only article element, or else the innermost container that holds most of the varying text."""
+    articles = {path[: i + 1] for path in lengths for i in [next(
+        (i for i, label in enumerate(path) if label.split(".")[0] in ("article", "main")), None)] if i is not None}
+    if len(articles) == 1:
+        return articles.pop()
     root: tuple[str, ...] = ()
     while not (root and root[-1].split(".")[0] in ("article", "main")):
         below: dict = defaultdict(float)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,28 +24,67 @@ MIXED = "[A-Za-z][0-9]|[0-9][A-Za-z]"
 # Strings that are no secrets however random they look: UUIDs and placeholders.
 ALLOWED = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|placeholder|x{6,})"
 
+# Matches of a text that are handled together.
+BLOCK = 256
 _SPAN = "struct<start:int,rank:int,kind:string,end:int,match:string>"
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it occurs there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of at most ``BLOCK`` items; none for an empty array."""
+    def cut(all_: Column) -> Column:
+        starts = F.when(F.size(all_) > 0, F.sequence(F.lit(1), F.size(all_), F.lit(BLOCK))).otherwise(
+            F.expr("cast(array() as array<int>)"))
+        return F.transform(starts, lambda at: F.slice(all_, at, F.lit(BLOCK)))
+    return _let(items, cut)
+
+
 def _located(text: Column, pattern: str, rank: int, kind: str) -> Column:
     """Matches of a pattern as an array of spans in code points.
 
-    Splitting at the pattern gives the text between the matches; running lengths give the starts.
+    Splitting at the pattern gives the text between the matches; running lengths give the starts. They are
+    added up within blocks, then over blocks, so that the time grows with the number of matches.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-    none = F.expr(f"cast(array() as array<{_SPAN}>)")
-    pairs = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(matches)), matches,
-                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    def pairs(matches: Column) -> Column:
+        return F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(matches)), matches,
+                          lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
 
     def add(done: Column, pair: Column) -> Column:
-        start = done["end"] + F.length(pair["gap"])
+        start = done["end"] + pair["gap"]
         end = start + F.length(pair["match"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
                         end.alias("end"), pair["match"].alias("match"))
         return F.struct(end.alias("end"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.when(F.size(matches) > 0, F.aggregate(
-        pairs, F.struct(F.lit(0).alias("end"), none.alias("spans")), add, lambda done: done["spans"])).otherwise(none)
+    def moved(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, block: F.concat(
+            ends, F.array(F.element_at(ends, -1) + block["end"])))
+        return F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(blocks)), lambda block, at: F.transform(
+            block["spans"], lambda s: s.withField("start", s["start"] + at).withField("end", s["end"] + at))))
+
+    none = F.expr(f"cast(array() as array<{_SPAN}>)")
+    summed = F.transform(_blocks(_let(F.regexp_extract_all(text, F.lit(pattern), 0), pairs)), lambda block: F.aggregate(
+        block, F.struct(F.lit(0).alias("end"), none.alias("spans")), add))
+    return F.when(text.rlike(pattern), _let(summed, moved)).otherwise(none)
+
+
+def _apart(spans: Column, others: list[Column]) -> Column:
+    """The spans that overlap none of the others, each an ordered array of spans that don't overlap.
+
+    A span is compared with the ends of each block, and only with the members of a block that it meets.
+    """
+    def meets(one: Column, low: Column, high: Column) -> Column:
+        return (low["start"] < one["end"]) & (high["end"] > one["start"])
+
+    def kept(blocks: Column) -> Column:
+        return F.filter(spans, lambda s: ~F.exists(blocks, lambda block: meets(s, F.get(block, F.lit(0)), F.element_at(
+            block, -1)) & F.exists(block, lambda other: meets(s, other, other))))
+
+    return _let(F.concat(*map(_blocks, others)), kept)
 
 
 def best_window_bits(text: Column) -> Column:
@@ -96,8 +137,6 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = docs.select(F.col(id_col).alias("id"), *(_located(text, pattern, i, kind).alias(kind)
                                                      for i, (kind, pattern) in enumerate(PATTERNS.items())),
                         _located(text, CANDIDATE, len(PATTERNS), "entropy").alias("entropy"))
-    known = F.concat(F.filter("assign", lambda s: s["match"].rlike(LONG_ASSIGNMENT)), "access", "hex")
-    found = found.select("id", known.alias("known"), "entropy")
-    random = F.filter("entropy", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (k["end"] > s["start"]))
-                      & _looks_random(s["match"]))
-    return found.select(F.col("id").alias(id_col), F.array_sort(F.concat("known", random)).alias("spans"))
+    found = found.withColumn("assign", F.filter("assign", lambda s: s["match"].rlike(LONG_ASSIGNMENT)))
+    random = F.filter(_apart(F.col("entropy"), [F.col(kind) for kind in PATTERNS]), lambda s: _looks_random(s["match"]))
+    return found.select(F.col("id").alias(id_col), F.array_sort(F.concat(*PATTERNS, random)).alias("spans"))
