@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.llm.exact_dedup import exact_duplicates
+from unitecon.llm.graph import saved
 from unitecon.llm.language_id import fit_languages, identify_language
 from unitecon.llm.mixing import mix_sources
 from unitecon.llm.ngram_join import near_duplicates
@@ -22,6 +23,8 @@ from unitecon.llm.packing import pack_documents
 from unitecon.session import remove_at_exit, remove_now, shared_dir
 
 ROW = "corpus_row"
+# Dropped rows are broadcast up to this number, 8 bytes each, and joined by shuffle beyond it.
+BROADCAST = 1 << 20
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -38,9 +41,11 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return spark.read.schema(numbered.schema).parquet(path)
 
 
-def _keep(numbered: DataFrame, chosen: DataFrame) -> DataFrame:
-    rows = chosen.select(F.col(f"{ROW}.row").alias("chosen_row"))
-    return numbered.join(rows, F.col(f"{ROW}.row") == F.col("chosen_row"), "left_semi").drop(ROW)
+def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents that are not dropped. Few dropped rows go to every task, so that no texts are shuffled."""
+    rows = saved(dropped.select(F.col(f"{ROW}.row").alias("dropped_row")))
+    rows = F.broadcast(rows) if rows.count() <= BROADCAST else rows
+    return numbered.join(rows, F.col(f"{ROW}.row") == F.col("dropped_row"), "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -53,13 +58,13 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of equal texts, the document with the largest id."""
     numbered = _numbered(docs)
-    return _keep(numbered, exact_duplicates(numbered, id_col=ROW).where("kept"))
+    return _without(numbered, exact_duplicates(numbered, id_col=ROW).where("not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id."""
     numbered = _numbered(docs)
-    return _keep(numbered, near_duplicates(numbered, id_col=ROW).where(F.col("component_id") == F.col(ROW)))
+    return _without(numbered, near_duplicates(numbered, id_col=ROW).where(F.col("component_id") != F.col(ROW)))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
