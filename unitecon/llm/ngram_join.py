@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitecon.llm.arrays import SpanHash, mixed, row_groups, signed, text_bytes, words
-from unitecon.llm.graph import Scratch, components
+from unitecon.llm.graph import Scratch, components, free_shuffles
 
 SHINGLE = 5
 PERCENT = 80
@@ -250,6 +250,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     classes = shingle_classes(rows.select("text"), scratch)
+    free_shuffles(docs.sparkSession)
     sets = scratch.save(rows.mapInArrow(
         _indexed(*classes), f"id {kind}, key long, node long, n long, frequent long, tokens array<long>"))
     tokens = sets.select("node", "n", "frequent", F.explode("tokens").alias("token")).select(
@@ -258,6 +259,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     index = scratch.save(tokens.join(shared, "token").distinct())
     df = index.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     index = scratch.save(index.join(df, "token"))
+    free_shuffles(docs.sparkSession)
 
     texts = scratch.save(sets.join(index.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key")))
     wanted = F.broadcast(texts) if texts.count() <= BROADCAST else texts
