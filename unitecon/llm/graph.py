@@ -34,11 +34,6 @@ class Scratch:
             remove_now(self.spark, self.folder)
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps, which it does once the driver collects garbage."""
-    spark.sparkContext._jvm.System.gc()
-
-
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, to stay until the application ends, and cut its lineage there."""
     return Scratch(df.sparkSession).save(df)
