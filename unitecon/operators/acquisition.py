@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
-from unitecon.functions import div0, exact_sum
+from unitecon.functions import div0, exact_sum, try_ratio
 from unitecon.functions.aggregates import median_of_counted, with_middle
 from unitecon.operators.calendar import METRIC_LABELS
 
@@ -212,3 +212,35 @@ def cac_statement_by_segment(statement: DataFrame, dimension: DataFrame) -> Data
             .groupBy(*SEGMENT_KEYS, "metric_index", "metric_label")
             .agg(F.count(F.lit(1)).alias("merchant_count"), F.count("metric_value").alias("valued_count"),
                  exact_sum(F.col("metric_value")).alias("metric_total")))
+
+
+def acquisition_efficiency_monthly(spine: DataFrame, lines: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Per closed month, acquisition spend per activated merchant and per unit of recurring revenue.
+
+    The trailing ratios divide sums over three months, as spend comes before the activation it buys. Each
+    month's totals are handed on to the two months after it, so months before the first one count too.
+    """
+    spend = (lines.where((F.col("cac_treatment") == "keep as CAC") & (F.col("cac_class") != "Non CAC")
+                         & (F.col("pnl_l1") != "Revenue"))
+             .groupBy(F.col("period").alias("month")).agg(F.sum("amount").cast(TOTAL_TYPE).alias("spend"))
+             .select("month", "spend", F.lit(0).cast("bigint").alias("count"), F.lit(0).cast(TOTAL_TYPE).alias("arr")))
+    activated = (lifecycle.where((F.col("activated_arr") > 0) & F.col("activation_month").isNotNull())
+                 .groupBy(F.col("activation_month").alias("month"))
+                 .agg(F.count(F.lit(1)).alias("count"), F.sum("activated_arr").cast(TOTAL_TYPE).alias("arr"))
+                 .select("month", F.lit(0).cast(TOTAL_TYPE).alias("spend"), "count", "arr"))
+    handed = spend.unionByName(activated).withColumn("age", F.explode(F.array(*map(F.lit, range(3)))))
+    measures = ("spend", "count", "arr")
+    sums = handed.groupBy(F.add_months("month", F.col("age")).alias("base_month")).agg(
+        *[F.sum(F.when(F.col("age") == 0, F.col(m))).alias(m) for m in measures],
+        *[F.sum(m).alias(f"trailing_{m}") for m in measures])
+
+    def ratio(prefix: str, divisor: str) -> F.Column:
+        return try_ratio(F.col(f"{prefix}spend"), F.col(f"{prefix}{divisor}"))
+
+    return (F.broadcast(spine).join(sums, "base_month", "left")
+            .fillna(0, [*measures, *[f"trailing_{m}" for m in measures]])
+            .select("base_month", F.col("spend").cast(TOTAL_TYPE).alias("acquisition_spend"),
+                    F.col("count").alias("activated_count"), F.col("arr").cast("decimal(28,2)").alias("activated_arr"),
+                    ratio("", "count").alias("cost_per_merchant"), ratio("", "arr").alias("cost_per_arr"),
+                    ratio("trailing_", "count").alias("trailing_cost_per_merchant"),
+                    ratio("trailing_", "arr").alias("trailing_cost_per_arr")))

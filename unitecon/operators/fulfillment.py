@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitecon.functions import month_of
+from unitecon.functions import cond_sum, in_list, month_of
 
 LINEAGE_COLUMNS = (
     "fulfillment_id", "customer_id", "merchant_id", "document_number", "fulfillment_date",
@@ -70,3 +70,36 @@ def merchant_hardware_cogs_phases(monthly_cogs: DataFrame, merchant_months: Data
         F.sum(F.when(activation, F.col("units"))).alias("activation_units"),
         F.sum(F.when(replacement, F.col("units"))).alias("replacement_units"),
         F.sum("lines").alias("lines"))
+
+
+def hardware_order_margin(erp_transactions: DataFrame, erp_lines: DataFrame) -> DataFrame:
+    """Per hardware sales order: ordered, invoiced and shipped amounts, and the margin over the goods' cost.
+
+    Lines are summed per document before documents are matched to their order, so each line counts once
+    however many invoices and fulfillments an order has.
+    """
+    amount = F.coalesce(F.col("quantity") * F.col("rate"), F.lit(0))
+    is_cogs = (F.col("is_cogs") == "T") & (F.col("quantity") <= -1)
+    totals = erp_lines.groupBy("transaction_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum(amount).alias("amount"),
+        cond_sum(is_cogs, -F.col("quantity")).alias("cogs_quantity"), cond_sum(is_cogs, -amount).alias("cogs_amount"))
+    kind = F.col("record_type")
+    documents = erp_transactions.where(in_list("record_type", ("salesorder", "invoice", "itemfulfillment"))).select(
+        "transaction_id", kind, F.when(kind == "salesorder", F.col("transaction_id")).otherwise(
+            F.col("created_from_id")).alias("order_id"))
+
+    def total(record_type: str, value: str, scale: int) -> F.Column:
+        return F.coalesce(cond_sum(kind == record_type, F.col(value)), F.lit(0)).cast(f"decimal(38,{scale})")
+
+    sums = documents.where(F.col("order_id").isNotNull()).join(totals, "transaction_id").groupBy("order_id").agg(
+        total("salesorder", "quantity", 2).alias("ordered_quantity"), total("salesorder", "amount", 4).alias("ordered_amount"),
+        total("invoice", "amount", 4).alias("invoiced_amount"),
+        total("itemfulfillment", "cogs_quantity", 2).alias("shipped_quantity"),
+        total("itemfulfillment", "cogs_amount", 4).alias("shipped_cost"))
+    orders = erp_transactions.where(kind == "salesorder").select(
+        F.col("transaction_id").alias("order_id"), month_of(F.col("created_at")).alias("order_month"), "merchant_id",
+        "order_type")
+    measures = [c for c in sums.columns if c != "order_id"]
+    return orders.join(sums, "order_id", "left").fillna(0, measures).withColumns({
+        "open_quantity": (F.col("ordered_quantity") - F.col("shipped_quantity")).cast("decimal(38,2)"),
+        "margin": (F.col("invoiced_amount") - F.col("shipped_cost")).cast("decimal(38,4)")})

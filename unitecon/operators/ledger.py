@@ -303,3 +303,23 @@ def payroll_function_check(scope: DataFrame, latest_census: DataFrame) -> DataFr
             .withColumn("in_census", F.coalesce("in_census", F.lit(False)))
             .select("period", "employee_id", "ledger_function", "amount", "line_count", "census_function", "in_census",
                     matches.alias("function_matches")))
+
+
+def ledger_activation_timing(lines: DataFrame, merchant_ids: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Ledger amounts per period and P&L line, by when the merchant they name was activated.
+
+    Lines are summed per merchant id first, so the lookup joins one row per merchant and month.
+    """
+    keys = ["period", "pnl_l1", "pnl_l3", "sub_function"]
+    sums = lines.groupBy(*keys, "merchant_id").agg(F.sum("amount").alias("amount"))
+    months = merchant_ids.select("merchant_id", "original_merchant_id").join(
+        lifecycle.select("original_merchant_id", "activation_month"), "original_merchant_id").select(
+        "merchant_id", "activation_month", F.lit(True).alias("found"))
+    period, activated, found = F.col("period"), F.col("activation_month"), F.col("found")
+    parts = {"same_month": activated == period, "activated_earlier": activated < period,
+             "activated_later": activated > period, "not_activated": found & activated.isNull(),
+             "no_merchant": found.isNull()}
+    return sums.join(months, "merchant_id", "left").groupBy(*keys).agg(
+        *[F.coalesce(cond_sum(condition, F.col("amount")), F.lit(0)).cast("decimal(38,2)").alias(f"{name}_amount")
+          for name, condition in parts.items()],
+        F.sum("amount").cast("decimal(38,2)").alias("total_amount"))

@@ -8,7 +8,7 @@ window holds a whole month in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
@@ -74,3 +74,20 @@ def function_headcount_approx(spine: DataFrame, latest: DataFrame, rsd: float =
     return (F.broadcast(spine).join(monthly, spine["base_month"] == monthly["file_month"], "left")
             .select("base_month", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                     for _, c in HEADCOUNT_FUNCTIONS]))
+
+
+def agent_status_history(agent_days: DataFrame) -> DataFrame:
+    """Daily agent snapshots as one row per period of unchanged status.
+
+    Days without a snapshot don't end a period. An agent has at most one snapshot a day, so the window over
+    an agent is bounded by the calendar, and the grouping after it needs no further shuffle.
+    """
+    status = ("employee_id", "agent_type", "is_dealer", "sales_channel")
+    days = Window.partitionBy("agent_id").orderBy("day")
+    changed = ~F.struct(*status).eqNullSafe(F.lag(F.struct(*status)).over(days))
+    periods = agent_days.select("agent_id", "day", *status).withColumn("_changed", changed.cast("int")).withColumn(
+        "_period", F.sum("_changed").over(days))
+    return (periods.groupBy("agent_id", "_period", *status)
+            .agg(F.min("day").alias("valid_from"), F.max("day").alias("valid_to"), F.count(F.lit(1)).alias("snapshot_days"))
+            .select("agent_id", "valid_from", "valid_to", *status, "snapshot_days",
+                    (F.date_diff("valid_to", "valid_from") + 1 - F.col("snapshot_days")).alias("missing_days")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitecon.config import Config
-from unitecon.operators import acquisition, fulfillment, function_costs
+from unitecon.operators import acquisition, fulfillment, function_costs, revenue
 from unitecon.plans.context import Run
 
 
@@ -160,3 +160,26 @@ def cohort_cost_recovery(spark: SparkSession, source_dir: str, cfg: Config | Non
     costs = merchants.select("original_merchant_id", "activation_month", "lead_source", cost.alias("cost"),
                              uncosted.alias("uncosted"))
     return function_costs.cohort_cost_recovery(costs, run.src.revenue_rollforward)
+
+
+def acquisition_efficiency_monthly(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Cost of acquiring a merchant and a unit of recurring revenue, per closed month and over three months."""
+    run = Run(spark, source_dir, cfg)
+    return acquisition.acquisition_efficiency_monthly(run.spine, run.ledger_lines, run.lifecycle)
+
+
+def merchant_monthly_margin(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Revenue against cost of revenue and agent pay per original merchant and month, with the margin to date."""
+    run = Run(spark, source_dir, cfg)
+    return revenue.merchant_monthly_margin(run.ledger_lines, run.src.merchant_ids, run.compensation_ledger)
+
+
+def revenue_movement_monthly(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """How recurring revenue moved from month to month through new, returning, changed and lost merchants."""
+    return revenue.revenue_movement_monthly(Run(spark, source_dir, cfg).src.revenue_rollforward)
+
+
+def hardware_order_margin(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """Ordered, invoiced and shipped amounts per hardware sales order, with the margin over the goods' cost."""
+    run = Run(spark, source_dir, cfg)
+    return fulfillment.hardware_order_margin(run.src.erp_transactions, run.src.erp_lines)

@@ -101,3 +101,9 @@ def payroll_function_check(spark: SparkSession, source_dir: str, cfg: Config | N
     """The function that each employee's payroll is booked to against the census."""
     run = Run(spark, source_dir, cfg)
     return ledger.payroll_function_check(run.ledger_scope, run.latest_census)
+
+
+def ledger_activation_timing(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """How much of each month's ledger belongs to merchants activated then, in other months or never."""
+    run = Run(spark, source_dir, cfg)
+    return ledger.ledger_activation_timing(run.ledger_lines, run.src.merchant_ids, run.lifecycle)

@@ -95,3 +95,8 @@ def monthly_drivers(spark: SparkSession, source_dir: str, cfg: Config | None = N
             .join(run.activations, "base_month", "left")
             .join(run.productive_headcount, "base_month", "left")
             .join(run.function_headcount, "base_month", "left"))
+
+
+def agent_status_history(spark: SparkSession, source_dir: str, cfg: Config | None = None) -> DataFrame:
+    """One row per agent and period of unchanged status, for lookups at a point in time."""
+    return workforce.agent_status_history(Run(spark, source_dir, cfg).src.agent_days)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock for timestamps, adaptive
 # execution to coalesce small shuffles and split skewed join partitions, and
@@ -56,6 +57,17 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def is_plain_table(df: DataFrame) -> bool:
+    """Whether ``df`` reads files as they are, so that each of its rows has a place of its own in a file."""
+    if not df._jdf.queryExecution().analyzed().children().isEmpty():
+        return False
+    try:
+        df.select(df.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return False
+    return True
+
+
 def _file_system(spark: SparkSession, path: str) -> tuple:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
