@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -29,6 +30,20 @@ def test_stages_keep_the_chosen_documents_when_rows_change_places(spark):
     assert Counter(r.doc_id for r in mixed) == Counter(range(120))
 
 
+def test_stages_tell_repeated_rows_of_a_table_apart(spark, scratch_dir):
+    texts = [" ".join(f"w{i % 20}x{k}" for k in range(40)) for i in range(40)]
+    rows = [(i % 10, text, "own column") for i, text in enumerate(texts)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, _metadata string").repartition(4)
+    made.write.parquet(f"{scratch_dir}/docs")
+    table = spark.read.parquet(f"{scratch_dir}/docs")
+    twice = table.withColumn("time", F.explode(F.array(F.lit(1), F.lit(2)))).drop("time")
+    for docs in (table, twice, made):
+        for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+            kept = stage(spark, docs, "")
+            assert kept.columns == docs.columns
+            assert sorted(r.text for r in kept.collect()) == sorted(set(texts))
+
+
 def test_packed_sequences_hold_their_tokens(spark):
     texts = ["a few words", "long text " * 3000, "", None, "a few words"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
