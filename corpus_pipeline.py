@@ -20,10 +20,10 @@ from unitecon.llm.language_id import fit_languages, identify_language
 from unitecon.llm.mixing import mix_sources
 from unitecon.llm.ngram_join import near_duplicates
 from unitecon.llm.packing import pack_documents
-from unitecon.session import remove_at_exit, remove_now, shared_dir
+from unitecon.session import is_plain_table, remove_now, shared_dir
 
 ROW = "corpus_row"
-# Dropped rows are broadcast up to this number, 8 bytes each, and joined by shuffle beyond it.
+# Dropped rows are broadcast up to this number, 16 bytes each, and joined by shuffle beyond it.
 BROADCAST = 1 << 20
 
 
@@ -33,19 +33,28 @@ def _numbered(docs: DataFrame) -> DataFrame:
     They are written once and read from there: row numbers follow how a scan is split, so two scans of
     ``docs`` could give one number to different documents.
     """
-    spark = docs.sparkSession
-    path = os.path.join(shared_dir(spark), "materialized", f"numbered-{uuid.uuid4().hex}")
-    numbered = docs.withColumn(ROW, F.struct("doc_id", F.monotonically_increasing_id().alias("row")))
-    numbered.write.parquet(path)
-    remove_at_exit(spark, path)
-    return spark.read.schema(numbered.schema).parquet(path)
+    return saved(docs.withColumn(ROW, F.struct("doc_id", F.monotonically_increasing_id().alias("row"))))
 
 
-def _without(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+def _placed(docs: DataFrame) -> DataFrame:
+    """Documents with a key made of ``doc_id`` and the row's place in its file.
+
+    Places are the same in every scan, so a plain table needs no numbered copy of its texts. Anything
+    else, such as the result of a join, is written first.
+    """
+    if not is_plain_table(docs):
+        docs = saved(docs)
+    place = docs.metadataColumn("_metadata")
+    return docs.withColumn(ROW, F.struct("doc_id", F.xxhash64(place["file_path"]).alias("file"),
+                                         place["row_index"].alias("row")))
+
+
+def _without(placed: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents that are not dropped. Few dropped rows go to every task, so that no texts are shuffled."""
-    rows = saved(dropped.select(F.col(f"{ROW}.row").alias("dropped_row")))
+    rows = saved(dropped.select(F.col(f"{ROW}.file").alias("dropped_file"), F.col(f"{ROW}.row").alias("dropped_row")))
     rows = F.broadcast(rows) if rows.count() <= BROADCAST else rows
-    return numbered.join(rows, F.col(f"{ROW}.row") == F.col("dropped_row"), "left_anti").drop(ROW)
+    return placed.join(rows, (F.col(f"{ROW}.file") == F.col("dropped_file")) & (
+        F.col(f"{ROW}.row") == F.col("dropped_row")), "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -57,14 +66,14 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of equal texts, the document with the largest id."""
-    numbered = _numbered(docs)
-    return _without(numbered, exact_duplicates(numbered, id_col=ROW).where("not kept"))
+    placed = _placed(docs)
+    return _without(placed, exact_duplicates(placed, id_col=ROW).where("not kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id."""
-    numbered = _numbered(docs)
-    return _without(numbered, near_duplicates(numbered, id_col=ROW).where(F.col("component_id") != F.col(ROW)))
+    placed = _placed(docs)
+    return _without(placed, near_duplicates(placed, id_col=ROW).where(F.col("component_id") != F.col(ROW)))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
