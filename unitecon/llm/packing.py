@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unitecon.llm.arrays import row_groups, text_bytes
 
 # Words, numbers, punctuation and white space as byte-level BPE vocabularies of this family split them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -20,6 +21,9 @@ LENGTH = 2048
 GROUP = 20_000
 # Bytes of text that are packed together, which bounds the memory of a group.
 GROUP_BYTES = 1 << 27
+# The same where token ids go with them, and rows of a result that are handed back at once.
+GROUP_BYTES_WITH_IDS = 1 << 24
+RETURNED = 1000
 
 
 @functools.cache
@@ -67,9 +71,14 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     per piece ``id, piece, start, length, ids_crc32`` (of the ids as little-endian 32-bit numbers) and,
     on demand, ``ids``. Null and empty texts give one piece with ``end_id`` alone.
     """
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in row_groups(text_bytes(batch.column(1))[1]):
+                yield batch.slice(first, last - first)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(vocabulary)
-        for batch in batches:
+        for batch in blocks(batches):
             row, piece, start, size, crc, kept = ([] for _ in range(6))
             for i, text in enumerate(batch.column(1).to_pylist()):
                 ids = np.array([*encode(text or ""), end_id], dtype="<u4")
@@ -132,8 +141,9 @@ def pack(pieces: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
         rows = table.select(["length", "ids_crc32", "id", "piece"]).to_pandas().sort_values(
             ["length", "ids_crc32", "id", "piece"], ascending=[False, True, True, True])
         bins, offsets = sum_of_squares_bins(rows["length"].to_numpy(), length)
-        return table.drop_columns("pack_group").take(pa.array(rows.index.to_numpy())).append_column(
+        packed = table.drop_columns("pack_group").take(pa.array(rows.index.to_numpy())).append_column(
             "sequence_id", pa.array(bins * groups + group[0].as_py())).append_column("offset", pa.array(offsets))
+        return pa.Table.from_batches(packed.to_batches(max_chunksize=RETURNED), packed.schema)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)))
@@ -148,6 +158,6 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
     like any other; other columns are not read.
     """
     rows, total = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0))).first()
-    groups = max(1, -(-rows // GROUP), -(-total // GROUP_BYTES))
+    groups = max(1, -(-rows // GROUP), -(-total // (GROUP_BYTES_WITH_IDS if with_ids else GROUP_BYTES)))
     return pack(token_pieces(docs, vocabulary, id_col, text_col, length, with_ids=with_ids), groups,
                 length).withColumnRenamed("id", id_col)
