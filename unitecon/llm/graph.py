@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,20 @@ from pyspark.sql import functions as F
 from unitecon.session import remove_at_exit, remove_now, shared_dir
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextlib.contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of what runs inside as soon as it ends, not when the driver next collects garbage."""
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 class Scratch:
     """Tables that one computation writes to the shared folder to cut their lineage."""
 
@@ -23,7 +39,8 @@ class Scratch:
         """Write ``df`` and read it back. What is never cleared goes when the application ends."""
         self.tables += 1
         path = os.path.join(self.folder, str(self.tables))
-        df.write.parquet(path)
+        with shuffles_freed(self.spark):
+            df.write.parquet(path)
         if self.tables == 1:
             remove_at_exit(self.spark, self.folder)
         return self.spark.read.schema(df.schema).parquet(path)

@@ -206,25 +206,40 @@ def _pairs(some: DataFrame, others: DataFrame) -> DataFrame:
         F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
-def _links(index: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+def _texts_of(pairs: DataFrame, keys: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node, text`` of the texts in ``pairs``, each once. Only these are read out of ``rows`` and moved."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = scratch.save(keys.join(nodes, "node"))
+    size = wanted.count()
+    texts = scratch.save(rows.select("key", "text").join(
+        F.broadcast(wanted) if size <= BROADCAST else wanted, "key").select("node", "text"))
+    # Only rows that are repeated as a whole give a text twice.
+    return texts if texts.count() == size else scratch.save(texts.dropDuplicates(["node"]))
+
+
+def _links(index: DataFrame, keys: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Links that connect all texts of the index that links connect at all.
 
-    ``index`` has ``token, node, n, most, df``. Of a large group, the text with the largest share of frequent
-    shingles is compared with all others. Then all texts outside the component that has most of the group
-    are compared with those of other components.
+    ``index`` has ``token, node, n, most, df``, and ``keys`` names a row for each node. Of a large group, the
+    text with the largest share of frequent shingles is compared with all others. Then all texts outside the
+    component that has most of the group are compared with those of other components.
     """
-    sides = [texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
-
     def verified(pairs: DataFrame) -> DataFrame:
-        return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(
-            _verified, "a long, b long")
+        own = Scratch(scratch.spark)
+        pairs = own.save(pairs)
+        texts = _texts_of(pairs, keys, rows, own)
+        sides = [texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
+        links = scratch.save(pairs.join(sides[0], "a").join(sides[1], "b").select(
+            "a", "b", "text_a", "text_b").mapInArrow(_verified, "a long, b long"))
+        own.clear()
+        return links
 
     index = index.withColumn("component", F.col("node"))
     few, groups = index.where(F.col("df") <= GROUP), index.where(F.col("df") > GROUP)
     hubs = groups.groupBy("token").agg(F.max(F.struct(
         (F.col("most") / F.col("n")).alias("share"), "node", "n", "most", "component")).alias("hub"), F.min("n").alias("least"))
     hubs = scratch.save(hubs)
-    found = scratch.save(verified(_pairs(few, few).union(_pairs(groups, hubs.select("token", "hub.*"))).distinct()))
+    found = verified(_pairs(few, few).union(_pairs(groups, hubs.select("token", "hub.*"))).distinct())
 
     # Texts that could not even link with the shortest one of their group are through.
     open_ = groups.drop("component").join(hubs.select("token", "least"), "token").where(
@@ -234,7 +249,7 @@ def _links(index: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     largest = placed.groupBy("token", "component").agg(F.count("*").alias("c")).groupBy("token").agg(
         F.max(F.struct("c", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
     placed = placed.join(largest.select("token", "main.component").withColumnRenamed("component", "main"), "token")
-    return found.union(scratch.save(verified(_pairs(placed.where("component <> main"), placed))))
+    return found.union(verified(_pairs(placed.where("component <> main"), placed)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -249,20 +264,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"),
                        F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    classes = shingle_classes(rows.select("text"), scratch)
-    sets = scratch.save(rows.mapInArrow(
+    counts, entries, shared_entries = (Scratch(docs.sparkSession) for _ in range(3))
+    classes = shingle_classes(rows.select("text"), counts)
+    counts.clear()
+    indexed = entries.save(rows.mapInArrow(
         _indexed(*classes), f"id {kind}, key long, node long, n long, frequent long, tokens array<long>"))
-    tokens = sets.select("node", "n", "frequent", F.explode("tokens").alias("token")).select(
+    tokens = indexed.select("node", "n", "frequent", F.explode("tokens").alias("token")).select(
         "token", "node", "n", F.when(F.col("token") % 2 == 0, F.col("n")).otherwise(F.col("frequent")).alias("most"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
-    index = scratch.save(tokens.join(shared, "token").distinct())
+    index = shared_entries.save(tokens.join(shared, "token").distinct())
+    sets = scratch.save(indexed.select("id", "key", "node", "n"))
+    entries.clear()
     df = index.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     index = scratch.save(index.join(df, "token"))
+    shared_entries.clear()
 
-    texts = scratch.save(sets.join(index.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key")))
-    wanted = F.broadcast(texts) if texts.count() <= BROADCAST else texts
-    texts = scratch.save(rows.select("key", "text").join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
-    groups = components(_links(index, texts, scratch)).withColumnRenamed("id", "node")
+    keys = scratch.save(sets.join(index.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key")))
+    groups = components(_links(index, keys, rows, scratch)).withColumnRenamed("id", "node")
 
     linked = scratch.save(sets.select("id", "n", "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node")))
