@@ -91,6 +91,13 @@ def test_short_near_duplicates_with_one_common_prefix_member(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
 
 
+def test_near_duplicates_of_rows_repeated_as_a_whole(spark):
+    words = [f"w{k}" for k in range(60)]
+    rows = [(3, " ".join(words))] * 4 + [(5, " ".join(words[:55]))] * 3 + [(1, "another text of some seven words")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(1, 2, 1)] + [(3, 56, 3)] * 4 + [(5, 51, 3)] * 3
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((20, 16))
