@@ -4,7 +4,9 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
+from unitecon.llm import ngram_join
 from unitecon.llm.embedding_join import similar_vectors
 from unitecon.llm.exact_dedup import exact_duplicates
 from unitecon.llm.graph import components as linked_components
@@ -98,6 +100,44 @@ def test_near_duplicates_of_rows_repeated_as_a_whole(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(1, 2, 1)] + [(3, 56, 3)] * 4 + [(5, 51, 3)] * 3
 
 
+def test_texts_that_only_share_a_phrase_are_not_moved_in_pairs(spark, monkeypatch):
+    # Each phrase is in ten texts, so it is rare enough to make all their pairs candidates.
+    texts = [" ".join([f"p{i // 10}x{k}" for k in range(5)] + [f"t{i}x{k}" for k in range(10 + 7 * (i % 10))])
+             for i in range(100)]
+    texts.append(texts[9] + " more")
+    moved, texts_of = [], ngram_join._texts_of
+    monkeypatch.setattr(ngram_join, "_texts_of", lambda pairs, *rest: moved.append(pairs.count()) or texts_of(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == {i: i for i in range(100)} | {100: 9}
+    assert sum(moved) < 10, moved
+
+
+def test_short_comparison_rules_out_no_linked_pair():
+    rng = np.random.default_rng(4)
+    pairs, linked = [], []
+    for n in [*range(1, 150), 511, 512, 513, 700, 1024, 1025, 1200]:
+        for less in (n, n - n // 5, max(1, n - n // 5 - 1), n - n // 9):  # a part of the set, and as much exchanged
+            whole = rng.integers(0, 1 << 63, 2 * n, dtype=np.uint64)
+            for other in (whole[:less], np.concatenate([whole[:less], whole[n: 2 * n - less]])):
+                common, union = less, n + len(other) - less
+                if 100 * min(n, len(other)) >= 80 * max(n, len(other)):
+                    pairs.append((whole[:n], other) if rng.random() < 0.5 else (other, whole[:n]))
+                    linked.append(100 * common >= 80 * union)
+            pairs.append((whole[:n], whole[n:]))
+            linked.append(False)
+    columns = [pa.array(range(len(pairs))), pa.array(range(len(pairs)))]
+    columns += [pa.array([len(p[k]) for p in pairs]) for k in (0, 1)]
+    columns += [pa.array([ngram_join.parities(p[k]).view(np.int64).tolist() for p in pairs]) for k in (0, 1)]
+    batch = pa.record_batch(columns, names=["a", "b", "n_a", "n_b", "parities_a", "parities_b"])
+    kept = set()
+    for part in (batch.slice(0, 301), batch.slice(301)):
+        kept |= {x for out in ngram_join._may_link(iter([part])) for x in out.column(0).to_pylist()}
+    assert {i for i, x in enumerate(linked) if x} <= kept
+    apart = [i for i, (a, b) in enumerate(pairs) if len(a) > 60 and not np.isin(a, b).any()]
+    assert len(apart) > 300 and not kept & set(apart)
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((20, 16))

@@ -11,7 +11,11 @@ All n-grams have one common order, from rare to frequent. Let a text's prefix be
 In the second case, no more than a text's frequent n-grams can be common, which rules out most texts that
 merely share a passage. A group of the index with few texts gives all its pairs. A larger one is first
 compared through one text, so a large family of near copies costs a few comparisons per text; then all its
-pairs that are still apart are compared. Candidates are verified exactly.
+pairs that are still apart are compared.
+
+The more texts there are, the more of them share some n-gram by chance, and such candidates grow faster than the
+texts. So candidates first meet as short bit strings: each n-gram flips one bit, so texts differ in at least as
+many n-grams as bits. Only pairs that this does not rule out get their texts, and are verified exactly.
 """
 
 from __future__ import annotations
@@ -119,6 +123,17 @@ def shingle_classes(texts: DataFrame, scratch: Scratch) -> tuple[int, np.ndarray
     return parts, known["name"].to_numpy().astype(np.uint64), known["class"].to_numpy().astype(np.int64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of shingles falls on them, as 64-bit words.
+
+    There are as many bits as shingles, rounded up to a power of two. So half as many bits for the same shingles
+    are the first half of the words XOR the second.
+    """
+    width = max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
 def index_entries(sets: list[np.ndarray], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Set number and token of all index entries, and each set's number of frequent shingles.
 
@@ -157,14 +172,43 @@ def _indexed(parts: int, known: np.ndarray, classes: np.ndarray):
                 kept = np.isin(row, earliest)
                 order = np.argsort(row[kept], kind="stable")
                 ends = np.concatenate([[0], np.cumsum(np.bincount(row[kept], minlength=len(sets)))]).astype(np.int32)
+                bits = [parities(s) for s in sets]
+                bit_ends = np.cumsum([0, *map(len, bits)]).astype(np.int32)
                 yield pa.record_batch([
                     *(batch.column(i).slice(first, last - first) for i in range(2)), signed(nodes),
                     pa.array([len(s) for s in sets], pa.int64()), pa.array(frequent),
-                    pa.ListArray.from_arrays(pa.array(ends), signed(token[kept][order]))],
-                    names=["id", "key", "node", "n", "frequent", "tokens"])
+                    pa.ListArray.from_arrays(pa.array(ends), signed(token[kept][order])),
+                    pa.ListArray.from_arrays(pa.array(bit_ends), signed(np.concatenate(bits)))],
+                    names=["id", "key", "node", "n", "frequent", "tokens", "parities"])
     return run
 
 
+def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of ``a, b, n_a, n_b, parities_a, parities_b`` whose bits differ in no more places than linked sets can.
+
+    Of each pair, one set has at most 1.25 times as many shingles as the other, so at most twice as many bits.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        n = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+        sizes = [batch.column(i).value_lengths().to_numpy().astype(np.int64) for i in (4, 5)]
+        size = np.minimum(*sizes)
+        first = np.cumsum(size) - size
+        row = np.repeat(np.arange(len(size)), size)
+        place = np.arange(len(row)) - first[row]
+        bits = np.zeros(len(row), np.uint64)
+        for i, own in enumerate(sizes):
+            values = batch.column(4 + i).flatten().to_numpy().view(np.uint64)
+            at = (np.cumsum(own) - own)[row] + place
+            bits ^= values[at]
+            longer = (own > size)[row]
+            bits[longer] ^= values[at[longer] + size[row[longer]]]
+        differ = np.add.reduceat(np.bitwise_count(bits).astype(np.int64), first)
+        yield pa.record_batch([batch.column(0), batch.column(1)], names=["a", "b"]).filter(
+            pa.array((100 + PERCENT) * differ <= (100 - PERCENT) * n))
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of ``a, b, text_a, text_b`` that link."""
     known: dict[int, np.ndarray] = {}
@@ -209,7 +253,7 @@ def _pairs(some: DataFrame, others: DataFrame) -> DataFrame:
 def _texts_of(pairs: DataFrame, keys: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """``node, text`` of the texts in ``pairs``, each once. Only these are read out of ``rows`` and moved."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = scratch.save(keys.join(nodes, "node"))
+    wanted = scratch.save(keys.select("node", "key").join(nodes, "node"))
     size = wanted.count()
     texts = scratch.save(rows.select("key", "text").join(
         F.broadcast(wanted) if size <= BROADCAST else wanted, "key").select("node", "text"))
@@ -220,13 +264,16 @@ def _texts_of(pairs: DataFrame, keys: DataFrame, rows: DataFrame, scratch: Scrat
 def _links(index: DataFrame, keys: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Links that connect all texts of the index that links connect at all.
 
-    ``index`` has ``token, node, n, most, df``, and ``keys`` names a row for each node. Of a large group, the
-    text with the largest share of frequent shingles is compared with all others. Then all texts outside the
-    component that has most of the group are compared with those of other components.
+    ``index`` has ``token, node, n, most, df``, and ``keys`` has a row's key, ``n`` and ``parities`` for each
+    node. Of a large group, the text with the largest share of frequent shingles is compared with all others.
+    Then all texts outside the component that has most of the group are compared with those of other components.
     """
     def verified(pairs: DataFrame) -> DataFrame:
         own = Scratch(scratch.spark)
-        pairs = own.save(pairs)
+        bits = [keys.select(*(F.col(c).alias(name) for c, name in (
+            ("node", k), ("n", f"n_{k}"), ("parities", f"parities_{k}")))) for k in "ab"]
+        pairs = own.save(pairs.join(bits[0], "a").join(bits[1], "b").select(
+            "a", "b", "n_a", "n_b", "parities_a", "parities_b").mapInArrow(_may_link, "a long, b long"))
         texts = _texts_of(pairs, keys, rows, own)
         sides = [texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
         links = scratch.save(pairs.join(sides[0], "a").join(sides[1], "b").select(
@@ -268,18 +315,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = shingle_classes(rows.select("text"), counts)
     counts.clear()
     indexed = entries.save(rows.mapInArrow(
-        _indexed(*classes), f"id {kind}, key long, node long, n long, frequent long, tokens array<long>"))
+        _indexed(*classes), f"id {kind}, key long, node long, n long, frequent long, tokens array<long>, "
+        "parities array<long>"))
     tokens = indexed.select("node", "n", "frequent", F.explode("tokens").alias("token")).select(
         "token", "node", "n", F.when(F.col("token") % 2 == 0, F.col("n")).otherwise(F.col("frequent")).alias("most"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
     index = shared_entries.save(tokens.join(shared, "token").distinct())
-    sets = scratch.save(indexed.select("id", "key", "node", "n"))
+    sets = scratch.save(indexed.select("id", "key", "node", "n", "parities"))
     entries.clear()
     df = index.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     index = scratch.save(index.join(df, "token"))
     shared_entries.clear()
 
-    keys = scratch.save(sets.join(index.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key")))
+    keys = scratch.save(sets.join(index.select("node").distinct(), "node").groupBy("node", "n", "parities").agg(
+        F.min("key").alias("key")))
     groups = components(_links(index, keys, rows, scratch)).withColumnRenamed("id", "node")
 
     linked = scratch.save(sets.select("id", "n", "node").join(groups, "node", "left").withColumn(
