@@ -2,6 +2,8 @@
 
 import os
 import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -156,3 +158,24 @@ def test_similar_vectors(spark):
         assert found[key].n_links == near[i].sum() - 1
         assert found[key].component_id == min(ids[k] for k in range(201) if group[k] == group[i])
     assert all(found[300 + i].n_links == 0 and found[300 + i].kept for i in range(5))
+
+
+def test_counting_shingles_holds_little_more_than_their_names():
+    parts, size = 16, 1 << 20
+    rng = np.random.default_rng(5)
+    names = [rng.integers(0, parts, size // 8, np.uint64) << np.uint64(32)
+             | rng.integers(0, 1 << 18, size // 8, np.uint64) for _ in range(8)]
+    expected = Counter(np.concatenate(names).tolist())
+    list(ngram_join.packed_counts([names[0][:9]], parts))  # what is imported on first use does not count
+    tracemalloc.start()
+    try:
+        rows = list(ngram_join.packed_counts(names, parts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    found = Counter()
+    for row in rows:
+        low, counts = (np.frombuffer(row.column(i)[0].as_py(), np.uint32).tolist() for i in (1, 2))
+        found.update({row.column(0)[0].as_py() << 32 | x: c for x, c in zip(low, counts, strict=True)})
+    assert found == expected
+    assert peak < 2 * 8 * size

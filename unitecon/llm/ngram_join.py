@@ -21,6 +21,7 @@ many n-grams as bits. Only pairs that this does not rule out get their texts, an
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,21 +77,28 @@ def _names(shingles: np.ndarray, parts: int) -> np.ndarray:
     return (shingles >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | shingles & np.uint64(0xFFFFFFFF)
 
 
+def packed_counts(names: list[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+    """How often each name occurs, one row per part. Empties ``names``.
+
+    They are sorted in place and counted part by part, so a task holds little more than the names themselves.
+    """
+    held = np.concatenate(names)
+    names.clear()
+    held.sort()
+    cuts = np.searchsorted(held, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32)).tolist()
+    for part, (a, b) in enumerate(pairwise(cuts)):
+        if a < b:
+            distinct, counts = np.unique(held[a:b], return_counts=True)
+            yield pa.record_batch([
+                pa.array([part], pa.int64()), pa.array([distinct.astype(np.uint32).tobytes()], pa.binary()),
+                pa.array([counts.astype(np.uint32).tobytes()], pa.binary())], names=["part", "low", "counts"])
+
+
 def shingle_classes(texts: DataFrame, scratch: Scratch) -> tuple[int, np.ndarray, np.ndarray]:
     """Names of the most frequent shingles of all texts in ascending order, and their classes."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // COUNTED + 1
 
-    def packed(names: list[np.ndarray]) -> pa.RecordBatch:
-        distinct, counts = np.unique(np.concatenate(names), return_counts=True)
-        low, part = distinct.astype(np.uint32), (distinct >> np.uint64(32)).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(part, prepend=-1))
-        pieces = list(zip(cuts.tolist(), [*cuts[1:].tolist(), len(part)], strict=False))
-        return pa.record_batch([
-            pa.array(part[cuts]), pa.array([low[a:b].tobytes() for a, b in pieces], pa.binary()),
-            pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in pieces], pa.binary())],
-            names=["part", "low", "counts"])
-
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, held = [], 0
         for batch in batches:
@@ -98,19 +106,24 @@ def shingle_classes(texts: DataFrame, scratch: Scratch) -> tuple[int, np.ndarray
                 names.append(_names(np.concatenate([s for s, _ in sets]), parts))
                 held += len(names[-1])
                 if held > REMEMBERED:
-                    yield packed(names)
-                    names, held = [], 0
+                    yield from packed_counts(names, parts)
+                    held = 0
         if held:
-            yield packed(names)
+            yield from packed_counts(names, parts)
 
     def total_counts(key: tuple, table: pa.Table) -> pa.Table:
-        low, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32) for c in ("low", "counts"))
-        order = np.argsort(low, kind="stable")
-        low, counts = low[order], counts[order].astype(np.int64)
+        # One value for a name and its count, so that they are sorted together and in place.
+        both = np.concatenate([
+            np.frombuffer(low.as_buffer(), np.uint32).astype(np.uint64) << np.uint64(32)
+            | np.frombuffer(counts.as_buffer(), np.uint32)
+            for low, counts in zip(table.column("low"), table.column("counts"), strict=True)])
+        both.sort()
+        low = (both >> np.uint64(32)).astype(np.uint32)
         first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
-        counts = np.add.reduceat(counts, first)
+        both &= np.uint64(0xFFFFFFFF)
+        counts = np.add.reduceat(both, first)
         again = counts > 2
-        return pa.table({"name": key[0].as_py() << 32 | low[first][again].astype(np.int64),
+        return pa.table({"name": key[0].as_py() << 32 | low[first[again]].astype(np.int64),
                          "class": np.log2(counts[again]).astype(np.int8)})
 
     counted = scratch.save(texts.mapInArrow(partial, "part long, low binary, counts binary").groupBy("part").applyInArrow(
