@@ -51,7 +51,7 @@ def _placed(docs: DataFrame) -> DataFrame:
 
 def _without(placed: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents that are not dropped. Few dropped rows go to every task, so that no texts are shuffled."""
-    rows = saved(dropped.select(F.col(f"{ROW}.file").alias("dropped_file"), F.col(f"{ROW}.row").alias("dropped_row")))
+    rows = saved(dropped.select(F.col(f"{ROW}.file").alias("dropped_file"), F.col(f"{ROW}.row").alias("dropped_row")), texts=True)
     rows = F.broadcast(rows) if rows.count() <= BROADCAST else rows
     return placed.join(rows, (F.col(f"{ROW}.file") == F.col("dropped_file")) & (
         F.col(f"{ROW}.row") == F.col("dropped_row")), "left_anti").drop(ROW)
@@ -59,9 +59,9 @@ def _without(placed: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose text fits one of the languages that the labelled documents have."""
-    models = fit_languages(docs.select("lang", "text"))
-    whole = docs.select(F.struct("*").alias(ROW), "text")
-    return identify_language(whole, models, id_col=ROW).where("not rejected").select(f"{ROW}.*")
+    placed = _placed(docs)
+    models = fit_languages(placed.select("lang", "text"))
+    return _without(placed, identify_language(placed, models, id_col=ROW).where("rejected"))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

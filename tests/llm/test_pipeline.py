@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from unitecon.llm.graph import BATCH_ROWS, TEXTS, saved
 
 
 def in_changing_order(docs):
@@ -50,3 +51,28 @@ def test_packed_sequences_hold_their_tokens(spark):
     rows = corpus_pipeline.packed(spark, docs, "").collect()
     assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in rows)
     assert {r.doc_id for r in rows} == set(range(5)) and max(r.piece for r in rows) > 0
+
+
+def test_rows_of_known_languages_do_not_pass_through_python(spark, scratch_dir):
+    words = {"en": "the house with many windows stands near river".split(),
+             "de": "das haus mit vielen fenstern steht nahe fluss".split()}
+    rows = [(i % 50, lang, " ".join(words[lang][(i * k) % 8] for k in range(1, 20)))
+            for i in range(100) for lang in words] + [(7, "en", None), (8, None, "123 456"), (None, "de", "")]
+    spark.createDataFrame(rows, "doc_id long, lang string, text string").write.parquet(f"{scratch_dir}/docs")
+    docs = spark.read.parquet(f"{scratch_dir}/docs")
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(rows[:200])
+    assert "InArrow" not in kept._jdf.queryExecution().toString()
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows])], names=["size"])
+
+    before = spark.conf.get(BATCH_ROWS)
+    docs = spark.range(2 * TEXTS + 500, numPartitions=1)
+    found = saved(docs.mapInArrow(sizes, "size long"), texts=True)
+    assert sorted(r.size for r in found.collect()) == [500, TEXTS, TEXTS]
+    assert spark.conf.get(BATCH_ROWS) == before

@@ -12,7 +12,7 @@ difference of two prefix sums, scaled back to position 0. Two of them with diffe
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,22 @@ _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def release_unused() -> None:
+    """Give memory that Arrow has freed back to the system. Python workers serve many tasks, and Arrow keeps it otherwise."""
+    pa.default_memory_pool().release_unused()
+
+
+def releasing(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``run``, a function for ``mapInArrow``, without memory that stays behind in the worker after a task."""
+    def released(batches: Batches) -> Batches:
+        yield from run(batches)
+        release_unused()
+    return released
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all bits."""
     x = (x ^ (x >> np.uint64(30))) * _MIX

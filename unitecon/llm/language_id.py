@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitecon.llm.arrays import BLOCK, SpanHash, mixed, row_groups, text_bytes
+from unitecon.llm.arrays import BLOCK, SpanHash, mixed, releasing, row_groups, text_bytes
 
 ORDER = 4
 # Labelled documents per language that a model is fitted on, on average; one in five calibrates.
@@ -98,7 +98,7 @@ def count_ngrams(labelled: DataFrame) -> DataFrame:
 
     symbols = [f"s{i}" for i in range(ORDER)]
     return labelled.select("lang", "text").mapInArrow(
-        run, "lang string, " + ", ".join(f"{s} long" for s in symbols) + ", n long").groupBy(
+        releasing(run), "lang string, " + ", ".join(f"{s} long" for s in symbols) + ", n long").groupBy(
         "lang", *symbols).agg(F.sum("n").alias("n"))
 
 
@@ -200,7 +200,7 @@ def _classify(models: Models):
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
             best, score, least, letters = [], [], [], []
-            for a, b in row_groups(offsets, BLOCK // 2):
+            for a, b in row_groups(offsets, BLOCK // 4):
                 bits, size = models.text_bits(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a])
                 pick = bits.argmin(1)
                 low = bits[np.arange(len(bits)), pick]
@@ -239,7 +239,7 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE) -> Models:
         return Models([], [], [], 0.0)
     models = fit(counts)
     seen = chosen.where(held).select("lang", "text").mapInArrow(
-        _classify(models), "id string, lang_pred string, score double, bits double, rejected boolean")
+        releasing(_classify(models)), "id string, lang_pred string, score double, bits double, rejected boolean")
     limits = {r.lang_pred: r.most for r in seen.where("not rejected and id = lang_pred").groupBy("lang_pred").agg(
         F.max("bits").alias("most")).collect()}
     widest = max(limits.values(), default=np.inf)
@@ -260,5 +260,5 @@ def identify_language(docs: DataFrame, models: Models, id_col: str = "doc_id", t
     if not models.languages:
         return rows.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
                            F.lit(0.0).alias("bits"), F.lit(True).alias("rejected"))
-    return rows.mapInArrow(_classify(models), f"id {kind}, lang_pred string, score double, bits double, rejected boolean"
+    return rows.mapInArrow(releasing(_classify(models)), f"id {kind}, lang_pred string, score double, bits double, rejected boolean"
                            ).withColumnRenamed("id", id_col)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitecon.llm.arrays import SpanHash, mixed, row_groups, signed, text_bytes, words
+from unitecon.llm.arrays import BLOCK, SpanHash, mixed, release_unused, releasing, row_groups, signed, text_bytes, words
 from unitecon.llm.graph import Scratch, components
 
 SHINGLE = 5
@@ -40,8 +40,9 @@ GROUP = 16
 # Every task gets the classes of at most so many n-grams, 9 bytes each. Where more of them repeat, the
 # lowest classes count as one. That changes the order, not the result.
 KNOWN = 1 << 18
-# Bytes of text whose n-grams one task counts.
-COUNTED = 1 << 25
+# Bytes of text whose n-grams one task counts, and n-grams that a task collects before it counts them.
+COUNTED = 1 << 24
+COLLECTED = 1 << 21
 # Documents to compare are broadcast by key up to this number, and joined by shuffle beyond it.
 BROADCAST = 1 << 20
 # N-grams of texts kept for further comparisons of a task.
@@ -67,7 +68,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.nda
 
 def _sets(column: pa.Array) -> Iterator[tuple[int, int, list[tuple[np.ndarray, int]]]]:
     data, offsets = text_bytes(column)
-    for first, last in row_groups(offsets):
+    for first, last in row_groups(offsets, BLOCK // 4):
         block = offsets[first: last + 1]
         yield first, last, list(shingle_sets(data[block[0]: block[-1]], block - block[0]))
 
@@ -105,13 +106,14 @@ def shingle_classes(texts: DataFrame, scratch: Scratch) -> tuple[int, np.ndarray
             for _, _, sets in _sets(batch.column(0)):
                 names.append(_names(np.concatenate([s for s, _ in sets]), parts))
                 held += len(names[-1])
-                if held > REMEMBERED:
+                if held > COLLECTED:
                     yield from packed_counts(names, parts)
                     held = 0
         if held:
             yield from packed_counts(names, parts)
 
     def total_counts(key: tuple, table: pa.Table) -> pa.Table:
+        release_unused()
         # One value for a name and its count, so that they are sorted together and in place.
         both = np.concatenate([
             np.frombuffer(low.as_buffer(), np.uint32).astype(np.uint64) << np.uint64(32)
@@ -126,8 +128,8 @@ def shingle_classes(texts: DataFrame, scratch: Scratch) -> tuple[int, np.ndarray
         return pa.table({"name": key[0].as_py() << 32 | low[first[again]].astype(np.int64),
                          "class": np.log2(counts[again]).astype(np.int8)})
 
-    counted = scratch.save(texts.mapInArrow(partial, "part long, low binary, counts binary").groupBy("part").applyInArrow(
-        total_counts, "name long, class byte"))
+    partials = texts.mapInArrow(releasing(partial), "part long, low binary, counts binary")
+    counted = scratch.save(partials.groupBy("part").applyInArrow(total_counts, "name long, class byte"), texts=True)
     sizes = {r["class"]: r["count"] for r in counted.groupBy("class").count().collect()}
     least = 64
     while least > 0 and sum(c for k, c in sizes.items() if k >= least - 1) <= KNOWN:
@@ -286,11 +288,11 @@ def _links(index: DataFrame, keys: DataFrame, rows: DataFrame, scratch: Scratch)
         bits = [keys.select(*(F.col(c).alias(name) for c, name in (
             ("node", k), ("n", f"n_{k}"), ("parities", f"parities_{k}")))) for k in "ab"]
         pairs = own.save(pairs.join(bits[0], "a").join(bits[1], "b").select(
-            "a", "b", "n_a", "n_b", "parities_a", "parities_b").mapInArrow(_may_link, "a long, b long"))
+            "a", "b", "n_a", "n_b", "parities_a", "parities_b").mapInArrow(releasing(_may_link), "a long, b long"))
         texts = _texts_of(pairs, keys, rows, own)
         sides = [texts.select(F.col("node").alias(k), F.col("text").alias(f"text_{k}")) for k in "ab"]
         links = scratch.save(pairs.join(sides[0], "a").join(sides[1], "b").select(
-            "a", "b", "text_a", "text_b").mapInArrow(_verified, "a long, b long"))
+            "a", "b", "text_a", "text_b").mapInArrow(releasing(_verified), "a long, b long"), texts=True)
         own.clear()
         return links
 
@@ -328,8 +330,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = shingle_classes(rows.select("text"), counts)
     counts.clear()
     indexed = entries.save(rows.mapInArrow(
-        _indexed(*classes), f"id {kind}, key long, node long, n long, frequent long, tokens array<long>, "
-        "parities array<long>"))
+        releasing(_indexed(*classes)), f"id {kind}, key long, node long, n long, frequent long, tokens array<long>, "
+        "parities array<long>"), texts=True)
     tokens = indexed.select("node", "n", "frequent", F.explode("tokens").alias("token")).select(
         "token", "node", "n", F.when(F.col("token") % 2 == 0, F.col("n")).otherwise(F.col("frequent")).alias("most"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")

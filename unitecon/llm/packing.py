@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitecon.llm.arrays import row_groups, text_bytes
+from unitecon.llm.arrays import release_unused, releasing, row_groups, text_bytes
 
 # Words, numbers, punctuation and white space as byte-level BPE vocabularies of this family split them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,7 +97,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
+        releasing(run), f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def sum_of_squares_bins(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +138,7 @@ def pack(pieces: DataFrame, groups: int, length: int = LENGTH) -> DataFrame:
     sequence is filled from offset 0 without gaps. All columns are returned.
     """
     def one(group: tuple, table: pa.Table) -> pa.Table:
+        release_unused()
         rows = table.select(["length", "ids_crc32", "id", "piece"]).to_pandas().sort_values(
             ["length", "ids_crc32", "id", "piece"], ascending=[False, True, True, True])
         bins, offsets = sum_of_squares_bins(rows["length"].to_numpy(), length)
